@@ -117,20 +117,20 @@ def guarded_fold(
     cols = df.columns
     work = df.select(
         *cols,
-        (F.col(start) * scale).cast("long").alias("_start"),
-        (F.col(delta) * scale).cast("long").alias("_delta"),
-        F.col(valid).alias("_valid"),
+        (F.col(start) * scale).cast("long").alias("_gf_start"),
+        (F.col(delta) * scale).cast("long").alias("_gf_delta"),
+        F.col(valid).alias("_gf_valid"),
     )
-    out_schema = work.schema.add("_ok", "boolean").add("_after", "long")
+    out_schema = work.schema.add("_gf_ok", "boolean").add("_gf_after", "long")
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_key = object()
         value = None
         for batch in batches:
             keys = batch[key].tolist()
-            starts = batch["_start"].tolist()
-            deltas = batch["_delta"].tolist()
-            valids = batch["_valid"].tolist()
+            starts = batch["_gf_start"].tolist()
+            deltas = batch["_gf_delta"].tolist()
+            valids = batch["_gf_valid"].tolist()
             oks, afters = [], []
             for k, s, d, v in zip(keys, starts, deltas, valids):
                 if k != current_key:
@@ -143,16 +143,16 @@ def guarded_fold(
                         ok = True
                 oks.append(ok)
                 afters.append(value)
-            batch["_ok"] = oks
-            batch["_after"] = pd.array(afters, dtype="Int64")
+            batch["_gf_ok"] = oks
+            batch["_gf_after"] = pd.array(afters, dtype="Int64")
             yield batch
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = work.repartition(n, key).sortWithinPartitions(key, "seq").mapInPandas(fold, out_schema)
     return folded.select(
         *cols,
-        F.col("_ok").alias("fold_ok"),
-        (F.col("_after").cast("decimal(38,0)") / F.lit(scale)).alias("value_after")
+        F.col("_gf_ok").alias("fold_ok"),
+        (F.col("_gf_after").cast("decimal(38,0)") / F.lit(scale)).alias("value_after")
         if scale != 1
-        else F.col("_after").alias("value_after"),
+        else F.col("_gf_after").alias("value_after"),
     )

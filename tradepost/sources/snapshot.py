@@ -18,16 +18,16 @@ from tradepost.sources.tables import SCHEMAS, SHOP_TABLES, table_path
 
 # Values for columns that an export leaves out, as the live schema fills them.
 COLUMN_DEFAULTS = {
-    ("accounts", "current_balance"): F.lit(0).cast("decimal(10,2)"),
-    ("accounts", "is_seller"): F.lit(False),
-    ("inventory", "quantity"): F.lit(0),
-    ("inventory", "unit_price"): F.lit(0).cast("decimal(10,2)"),
-    ("reviews", "upvotes"): F.lit(0),
-    ("reviews", "downvotes"): F.lit(0),
-    ("cart_items", "quantity"): F.lit(1),
-    ("cart_items", "status"): F.lit("in_cart"),
-    ("shop_orders", "order_status"): F.lit("Unfulfilled"),
-    ("order_items", "status"): F.lit("Unfulfilled"),
+    ("accounts", "current_balance"): 0,
+    ("accounts", "is_seller"): False,
+    ("inventory", "quantity"): 0,
+    ("inventory", "unit_price"): 0,
+    ("reviews", "upvotes"): 0,
+    ("reviews", "downvotes"): 0,
+    ("cart_items", "quantity"): 1,
+    ("cart_items", "status"): "in_cart",
+    ("shop_orders", "order_status"): "Unfulfilled",
+    ("order_items", "status"): "Unfulfilled",
 }
 # Columns left null when absent, whatever their type.
 STAYS_NULL = {("order_items", "fulfillment_date")}
@@ -77,7 +77,7 @@ def read_raw(spark: SparkSession, folder: str, table: str, load_time) -> DataFra
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif (table, field.name) in COLUMN_DEFAULTS:
-            cols.append(COLUMN_DEFAULTS[(table, field.name)].cast(field.dataType).alias(field.name))
+            cols.append(F.lit(COLUMN_DEFAULTS[(table, field.name)]).cast(field.dataType).alias(field.name))
         elif field.dataType.typeName() == "timestamp_ntz" and (table, field.name) not in STAYS_NULL:
             cols.append(ts_ntz(load_time).alias(field.name))
         else:
