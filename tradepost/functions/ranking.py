@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradepost.session import checkpoint_dir
+
 
 def rank_rows(
     df: DataFrame,
@@ -34,6 +36,12 @@ def rank_rows(
         .withColumn("_rk_p", F.spark_partition_id())
         .withColumn("_rk_m", F.monotonically_increasing_id())
     )
+    # Range bounds come from sampling, so two evaluations could cut the rows
+    # differently.  Both uses below must see one cut: the tagged rows are
+    # written once to the checkpoint folder (which also survives executor
+    # loss) and read back by both.
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     # One row per (partition, group) piece: its size and first row id.
     renamed = [F.col(b).alias(f"_rk_g{i}") for i, b in enumerate(by)]
     pieces = tagged.groupBy(F.col("_rk_p"), *renamed).agg(
