@@ -269,3 +269,45 @@ def unique_names(names: list[tuple[int, str | None]]) -> dict[int, str | None]:
         taken.add(final)
         out[pid] = final
     return out
+
+
+def checkout_batch(folder):
+    carts = user_cart(folder)
+    offer = offers(folder)
+    stock = {o["inventory_id"]: o["quantity"] for o in offer.values()}
+    bal = {a["user_id"]: Decimal(a["current_balance"]) if a["current_balance"] is not None else Decimal(0)
+           for a in load(folder, "accounts")}
+    items = load(folder, "cart_items")
+    cleared = set()
+    out = {}
+    for c in cmds(folder, "checkout"):
+        u = c["user_id"]
+        if u not in carts:
+            out[c["seq"]] = ("no_cart", None, 0)
+            continue
+        lines = []
+        if u not in cleared:
+            for r in items:
+                if r["cart_id"] == carts[u] and r["status"] == "in_cart" and r["quantity"] is not None \
+                        and r["quantity"] >= 1 and (r["seller_id"], r["product_id"]) in offer:
+                    lines.append((r, offer[(r["seller_id"], r["product_id"])]))
+        if not lines:
+            out[c["seq"]] = ("empty_cart", Decimal(0), 0)
+            continue
+        total = sum(Decimal(r["quantity"]) * Decimal(o["unit_price"]) for r, o in lines)
+        if any(r["quantity"] > stock[o["inventory_id"]] for r, o in lines):
+            out[c["seq"]] = ("insufficient_stock", total, 0)
+            continue
+        if bal.get(u, Decimal(0)) < total:
+            out[c["seq"]] = ("insufficient_funds", total, 0)
+            continue
+        sellers = set()
+        for r, o in lines:
+            stock[o["inventory_id"]] -= r["quantity"]
+            amount = Decimal(r["quantity"]) * Decimal(o["unit_price"])
+            bal[r["seller_id"]] = bal.get(r["seller_id"], Decimal(0)) + amount
+            sellers.add(r["seller_id"])
+        bal[u] = bal.get(u, Decimal(0)) - total
+        cleared.add(u)
+        out[c["seq"]] = ("ok", total, len(sellers))
+    return out

@@ -48,8 +48,11 @@ def before(*keys: str) -> Window:
     return Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def new_ids(df: DataFrame, existing: DataFrame, id_col: str, name: str | None = None) -> DataFrame:
-    """Number ``df``'s rows in seq order after the largest existing id.
+def new_ids(
+    df: DataFrame, existing: DataFrame, id_col: str, name: str | None = None, order: list[str] | None = None
+) -> DataFrame:
+    """Number ``df``'s rows in seq order (or ``order``) after the largest
+    existing id.
 
     Ranks are computed by range partitioning on seq (``rank_rows``), so the
     numbering is spread over the cluster; the largest existing id is one
@@ -57,7 +60,8 @@ def new_ids(df: DataFrame, existing: DataFrame, id_col: str, name: str | None =
     """
     name = name or id_col
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    ranked = rank_rows(df, [F.col("seq").asc()], None, "_new_rank")
+    keys = [F.col(c).asc() for c in (order or ["seq"])]
+    ranked = rank_rows(df, keys, None, "_new_rank")
     return ranked.withColumn(name, top + F.col("_new_rank").cast("long")).drop("_new_rank")
 
 

@@ -1 +1,22 @@
 """Structured Streaming jobs over order lines and the command log."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = 1) -> DataFrame:
+    """A file stream over a table's Parquet files.
+
+    A table written by Spark is a folder of part files and is streamed as
+    is; a table kept as one file is streamed from its folder with a file-name
+    filter, so new files landing next to it are picked up the same way.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    folder, name = os.path.split(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
