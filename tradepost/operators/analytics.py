@@ -347,3 +347,122 @@ JOIN products p ON l.product_id = p.product_id
 JOIN categories c ON p.category_id = c.category_id
 GROUP BY l.seller_id, c.category_name
 """
+
+
+REPORT_WINDOWS = (7, 30, 90, 365)
+
+
+def seller_analytics_report(
+    spark: SparkSession,
+    source,
+    as_of=SNAPSHOT_TIME,
+    windows: tuple[int, ...] = REPORT_WINDOWS,
+    k: int = 10,
+    target: str | None = None,
+) -> DataFrame:
+    """The full analytics page for every seller and every look-back window,
+    written as one folder per section (partitioned by ``days``).
+
+    Every order line is read once: it is tagged with each window it falls in
+    (at most four copies) and all windows are aggregated together, so the
+    four windows cost one scan and one shuffle per section instead of four.
+    Trends are daily for windows up to 30 days and weekly beyond.  Returns
+    (section, days, rows) for what was written.
+    """
+    from tradepost.session import scratch_path
+    from tradepost.sources.snapshot import new_run_folder, write_snapshot
+
+    shop = open_shop(spark, source)
+    longest = max(windows)
+    start = look_back_start(as_of, longest)
+    orders = shop.shop_orders.where(F.col("order_date") >= start).select("order_id", "order_date")
+    lines = shop.order_items.select(
+        "seller_id", "product_id", "order_id", "quantity", (F.col("quantity") * F.col("price")).alias("sales")
+    ).join(orders, "order_id", "inner")
+    now = look_back_start(as_of, 0)
+    fits = F.filter(F.array(*[F.lit(d) for d in windows]), lambda d: F.col("order_date") >= now - F.make_dt_interval(d))
+    tagged = lines.withColumn("days", F.explode(fits))
+    dims = _catalog_dims(shop)
+
+    per_order = tagged.groupBy("days", "seller_id", "product_id", "order_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales")
+    ).join(dims, "product_id", "inner")
+    categories = per_order.groupBy("days", "seller_id", "category_name").agg(
+        F.sum("quantity").cast("long").alias("sold_quantity"),
+        F.sum("sales").alias("total_sales"),
+        F.count_distinct("order_id").alias("order_count"),
+    )
+    categories = categories.withColumn(
+        "rank",
+        F.row_number().over(
+            Window.partitionBy("days", "seller_id").orderBy(F.col("total_sales").desc(), F.col("category_name").asc())
+        ),
+    )
+    products = per_order.groupBy("days", "seller_id", "product_name", "category_name").agg(
+        F.sum("quantity").cast("long").alias("sold_quantity"),
+        F.sum("sales").alias("total_sales"),
+        F.count_distinct("order_id").alias("order_count"),
+    )
+    products = products.withColumn(
+        "sales_per_unit",
+        F.when(
+            F.col("sold_quantity") != 0,
+            F.col("total_sales").cast("double") / F.col("sold_quantity").cast("double"),
+        ),
+    )
+    products = top_per_group(
+        products,
+        ["days", "seller_id"],
+        [F.col("total_sales").desc(), F.col("product_name").asc_nulls_last(), F.col("category_name").asc_nulls_last()],
+        k,
+    )
+    bucket = F.when(F.col("days") <= 30, F.to_date("order_date")).otherwise(
+        F.date_trunc("week", F.col("order_date")).cast("date")
+    )
+    trend = tagged.groupBy("days", "seller_id", bucket.alias("period_start")).agg(
+        F.sum("quantity").cast("long").alias("sold_quantity"), F.sum("sales").alias("total_sales")
+    )
+    sold = tagged.groupBy("days", "seller_id", "product_id").agg(F.sum("quantity").alias("units"))
+    offers = shop.inventory.select("seller_id", "product_id", F.col("quantity").alias("current_stock")).join(
+        shop.products.select("product_id", "product_name"), "product_id", "inner"
+    )
+    # Every offer appears once per window, sold or not: an explode, not a join.
+    offer_windows = offers.withColumn("days", F.explode(F.array(*[F.lit(d) for d in windows])))
+    runway = (
+        offer_windows.join(sold, ["days", "seller_id", "product_id"], "left")
+        .groupBy("days", "seller_id", "product_name", "current_stock")
+        .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units_sold"))
+    )
+    runway = runway.withColumn(
+        "days_of_stock_left",
+        F.when(
+            F.col("units_sold") != 0,
+            F.col("current_stock").cast("double") / (F.col("units_sold").cast("double") / F.col("days").cast("double")),
+        ),
+    )
+    runway = top_per_group(
+        runway,
+        ["days", "seller_id"],
+        [F.col("days_of_stock_left").asc_nulls_last(), F.col("product_name").asc_nulls_last(), F.col("current_stock").asc()],
+        k,
+    ).withColumn("health", health_label(F.col("days_of_stock_left")))
+    unfulfilled = unfulfilled_by_category(spark, shop)
+
+    out = target or new_run_folder(spark, scratch_path(spark, "seller_analytics_report"))
+    sections = {
+        "sales_by_category": categories,
+        "top_products": products,
+        "sales_trend": trend,
+        "stock_runway": runway,
+        "unfulfilled_by_category": unfulfilled.withColumn("days", F.lit(None).cast("int")),
+    }
+    write_snapshot(spark, sections, out)
+    counts = []
+    for name in sections:
+        written = spark.read.parquet(f"{out}/{name}.parquet")
+        counts.append(written.groupBy("days").count().select(F.lit(name).alias("section"), "days",
+                                                           F.col("count").alias("rows")))
+    summary = counts[0]
+    for c in counts[1:]:
+        summary = summary.unionByName(c)
+    return summary
