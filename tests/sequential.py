@@ -311,3 +311,61 @@ def checkout_batch(folder):
         cleared.add(u)
         out[c["seq"]] = ("ok", total, len(sellers))
     return out
+
+
+def listing_commands(folder):
+    """All four listing commands against one inventory, one at a time."""
+    sellers = {a["user_id"] for a in load(folder, "accounts") if a["is_seller"]}
+    products = {p["product_id"] for p in load(folder, "products")}
+    inv = {i["inventory_id"]: dict(i) for i in load(folder, "inventory")}
+    next_id = max(inv) + 1
+    out = {}
+    for c in cmds(folder, "add_listing", "update_listing", "delete_listing", "adjust_stock"):
+        a, u = c["action"], c["user_id"]
+        if a == "add_listing":
+            pair = [i for i in inv.values() if (i["seller_id"], i["product_id"]) == (u, c["product_id"])]
+            if u not in sellers:
+                r = "not_seller"
+            elif c["product_id"] not in products:
+                r = "no_product"
+            elif pair:
+                r = "already_listed"
+            elif c["quantity"] is None or c["quantity"] <= 0:
+                r = "bad_quantity"
+            elif c["price"] is None or c["price"] <= 0:
+                r = "bad_price"
+            else:
+                r = None
+                inv[next_id] = {"inventory_id": next_id, "seller_id": u, "product_id": c["product_id"],
+                                "quantity": c["quantity"], "unit_price": c["price"]}
+                next_id += 1
+        elif a in ("update_listing", "delete_listing"):
+            row = inv.get(c["inventory_id"])
+            if row is None or row["seller_id"] != u:
+                r = "not_found"
+            elif a == "delete_listing":
+                r = None
+                del inv[c["inventory_id"]]
+            elif c["quantity"] is not None and c["quantity"] < 0:
+                r = "bad_quantity"
+            elif c["price"] is not None and c["price"] <= 0:
+                r = "bad_price"
+            else:
+                r = None
+                if c["quantity"] is not None:
+                    row["quantity"] = c["quantity"]
+                if c["price"] is not None:
+                    row["unit_price"] = c["price"]
+        else:
+            pair = sorted(i for i, row in inv.items() if (row["seller_id"], row["product_id"]) == (u, c["product_id"]))
+            if not pair:
+                r = "no_offer"
+            elif c["quantity"] is None:
+                r = "bad_change"
+            elif inv[pair[0]]["quantity"] + c["quantity"] < 0:
+                r = "negative_stock"
+            else:
+                r = None
+                inv[pair[0]]["quantity"] += c["quantity"]
+        out[c["seq"]] = (r is None, r)
+    return out, {i: (row["quantity"], row["unit_price"]) for i, row in inv.items()}
