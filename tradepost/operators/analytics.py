@@ -466,3 +466,46 @@ def seller_analytics_report(
     for c in counts[1:]:
         summary = summary.unionByName(c)
     return summary
+
+
+def _field(name: str):
+    """An element-to-field function for ``transform``."""
+    return lambda x: x[name]
+
+
+def chart_series(
+    spark: SparkSession, source, as_of=SNAPSHOT_TIME, days: int = 30, seller_id: int | None = None, k: int = 10
+) -> DataFrame:
+    """The analytics page's charts per seller as ordered parallel arrays:
+    category labels and sales, top product labels and sales, trend labels
+    (days up to 30, else weeks) with units and sales, and the runway chart
+    (product labels and days left, a product without sales keeping its slot
+    with a null)."""
+    shop = open_shop(spark, source)
+
+    def ordered(df: DataFrame, by: str, key: str, fields: dict[str, Column], name: str) -> DataFrame:
+        packed = F.struct(F.col(key).alias("_k"), *[v.alias(n) for n, v in fields.items()])
+        collected = df.groupBy(by).agg(F.array_sort(F.collect_list(packed)).alias("_a"))
+        return collected.select(by, *[F.transform("_a", _field(n)).alias(f"{name}_{n}") for n in fields])
+
+    cats = ordered(sales_by_category(spark, shop, as_of, days, seller_id), "seller_id", "rank",
+                   {"labels": F.col("category_name"), "sales": F.col("total_sales")}, "category")
+    tops = ordered(top_products(spark, shop, as_of, days, seller_id, k), "seller_id", "rank",
+                   {"labels": F.col("product_name"), "sales": F.col("total_sales")}, "product")
+    if days <= 30:
+        trend = sales_trend_daily(spark, shop, as_of, days, seller_id).withColumnRenamed("order_day", "period")
+    else:
+        trend = sales_trend_weekly(spark, shop, as_of, days, seller_id).withColumnRenamed("week_start", "period")
+    trends = ordered(trend, "seller_id", "period",
+                     {"labels": F.date_format("period", "yyyy-MM-dd"), "units": F.col("sold_quantity"),
+                      "sales": F.col("total_sales")}, "trend")
+    runway = ordered(stock_runway(spark, shop, as_of, days, seller_id, k), "seller_id", "rank",
+                     {"labels": F.col("product_name"), "days_left": F.col("days_of_stock_left")}, "runway")
+    sellers = (
+        cats.select("seller_id").unionByName(tops.select("seller_id"))
+        .unionByName(trends.select("seller_id")).unionByName(runway.select("seller_id")).distinct()
+    )
+    return (
+        sellers.join(cats, "seller_id", "left").join(tops, "seller_id", "left")
+        .join(trends, "seller_id", "left").join(runway, "seller_id", "left")
+    )

@@ -362,3 +362,24 @@ SELECT c.category_id, c.category_name,
        (SELECT COUNT(*) FROM products p WHERE p.category_id = c.category_id) AS product_count
 FROM categories c
 """
+
+
+def count_products(
+    spark: SparkSession,
+    source,
+    query: str | None = None,
+    category_id: int | None = None,
+    min_price=None,
+    max_price=None,
+) -> DataFrame:
+    """Number of distinct products matching the catalog search filters (the
+    figure the search page shows above its results)."""
+    shop = open_shop(spark, source)
+    matches = _search_matches(shop, query, category_id, min_price, max_price)
+    return matches.agg(F.count_distinct("product_id").alias("product_count"))
+
+
+COUNT_PRODUCTS_SQL = """
+SELECT COUNT(DISTINCT p.product_id) AS product_count
+FROM products p JOIN categories c ON p.category_id = c.category_id JOIN accounts a ON p.owner_id = a.user_id
+"""

@@ -219,3 +219,26 @@ WITH s AS (SELECT user_id AS seller_id FROM accounts WHERE is_seller),
            WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.seller_id = s.seller_id AND i.product_id = p.product_id))
 SELECT seller_id, CAST(pos AS INTEGER) AS position, product_id, product_name, total_count FROM c WHERE pos <= 9
 """
+
+
+def count_inventory(
+    spark: SparkSession, source, search_query: str | None = None, category_id: int | None = None
+) -> DataFrame:
+    """Per seller, offers matching a product-name search and category (the
+    count shown above a seller's listing page)."""
+    shop = open_shop(spark, source)
+    products = _eq(shop.products, "category_id", category_id).select("product_id", "product_name")
+    if search_query is not None:
+        products = products.where(contains_like("product_name", search_query))
+    return (
+        shop.inventory.select("seller_id", "product_id")
+        .join(products, "product_id", "left_semi")
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("offer_count"))
+    )
+
+
+COUNT_INVENTORY_SQL = """
+SELECT seller_id, COUNT(*) AS offer_count FROM inventory
+WHERE product_id IN (SELECT product_id FROM products) GROUP BY seller_id
+"""

@@ -430,3 +430,34 @@ WHERE seller_id <> buyer_id
 GROUP BY order_id, buyer_id, seller_id
 HAVING NOT BOOL_OR(status = 'Unfulfilled')
 """
+
+
+def count_buyer_orders(spark: SparkSession, source, status: str | None = None) -> DataFrame:
+    """Orders per buyer, optionally only those whose header status is ``status``."""
+    shop = open_shop(spark, source)
+    orders = _eq(shop.shop_orders, "order_status", status)
+    return orders.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("order_count"))
+
+
+def count_seller_orders(spark: SparkSession, source, seller_id: int | None = None) -> DataFrame:
+    """Per seller, the distinct orders holding its lines, split by the
+    seller's own fulfilment status (open while any own line is Unfulfilled)."""
+    shop = open_shop(spark, source)
+    per = seller_order_status(shop, seller_id).join(shop.shop_orders.select("order_id"), "order_id", "left_semi")
+    return per.groupBy("seller_id").agg(
+        F.count_if(F.col("seller_status") == FULFILLED).alias("fulfilled_orders"),
+        F.count_if(F.col("seller_status") == UNFULFILLED).alias("unfulfilled_orders"),
+    )
+
+
+COUNT_BUYER_ORDERS_SQL = """
+SELECT buyer_id, COUNT(*) AS order_count FROM shop_orders GROUP BY buyer_id
+"""
+
+COUNT_SELLER_ORDERS_SQL = """
+WITH per AS (SELECT i.seller_id, i.order_id, BOOL_OR(i.status = 'Unfulfilled') AS open
+             FROM order_items i WHERE i.order_id IN (SELECT order_id FROM shop_orders)
+             GROUP BY i.seller_id, i.order_id)
+SELECT seller_id, COUNT(*) FILTER (WHERE NOT open) AS fulfilled_orders, COUNT(*) FILTER (WHERE open) AS unfulfilled_orders
+FROM per GROUP BY seller_id
+"""
