@@ -509,3 +509,100 @@ def chart_series(
         sellers.join(cats, "seller_id", "left").join(tops, "seller_id", "left")
         .join(trends, "seller_id", "left").join(runway, "seller_id", "left")
     )
+
+
+_RECENT_LINES_SQL = """
+  SELECT i.seller_id, i.product_id, i.order_id, i.quantity, i.quantity * i.price AS sales, o.order_date
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  WHERE o.order_date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL {days} DAY
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH lines AS ({_RECENT_LINES_SQL.format(days=30)}),
+g AS (
+  SELECT l.seller_id, p.product_name, c.category_name, CAST(SUM(l.quantity) AS BIGINT) AS sold_quantity,
+         CAST(SUM(l.sales) AS DECIMAL(31,2)) AS total_sales, COUNT(DISTINCT l.order_id) AS order_count
+  FROM lines l JOIN products p ON l.product_id = p.product_id JOIN categories c ON p.category_id = c.category_id
+  GROUP BY l.seller_id, p.product_name, c.category_name),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY total_sales DESC,
+                                   product_name NULLS LAST, category_name NULLS LAST) AS rk FROM g)
+SELECT seller_id, CAST(rk AS INTEGER) AS rank, product_name, category_name, sold_quantity, total_sales, order_count,
+       CASE WHEN sold_quantity <> 0 THEN CAST(total_sales AS DOUBLE) / CAST(sold_quantity AS DOUBLE) END AS sales_per_unit
+FROM r WHERE rk <= 10
+"""
+
+SALES_TREND_DAILY_SQL = f"""
+WITH lines AS ({_RECENT_LINES_SQL.format(days=30)})
+SELECT seller_id, CAST(order_date AS DATE) AS order_day, CAST(SUM(quantity) AS BIGINT) AS sold_quantity,
+       CAST(SUM(sales) AS DECIMAL(31,2)) AS total_sales
+FROM lines GROUP BY seller_id, CAST(order_date AS DATE)
+"""
+
+SALES_TREND_WEEKLY_SQL = f"""
+WITH lines AS ({_RECENT_LINES_SQL.format(days=90)})
+SELECT seller_id, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+       CAST(SUM(quantity) AS BIGINT) AS sold_quantity, CAST(SUM(sales) AS DECIMAL(31,2)) AS total_sales
+FROM lines GROUP BY seller_id, CAST(date_trunc('week', order_date) AS DATE)
+"""
+
+_RUNWAY_SQL = f"""
+WITH lines AS ({_RECENT_LINES_SQL.format(days=30)}),
+sold AS (SELECT seller_id, product_id, SUM(quantity) AS units FROM lines GROUP BY seller_id, product_id),
+g AS (
+  SELECT i.seller_id, p.product_name, i.quantity AS current_stock, CAST(COALESCE(SUM(s.units), 0) AS BIGINT) AS units_sold
+  FROM inventory i JOIN products p ON i.product_id = p.product_id
+  LEFT JOIN sold s ON s.seller_id = i.seller_id AND s.product_id = i.product_id
+  GROUP BY i.seller_id, p.product_name, i.quantity),
+d AS (SELECT *, CASE WHEN units_sold <> 0
+                     THEN CAST(current_stock AS DOUBLE) / (CAST(units_sold AS DOUBLE) / 30.0) END AS days_of_stock_left
+      FROM g)
+"""
+
+STOCK_RUNWAY_SQL = _RUNWAY_SQL + """
+SELECT seller_id, CAST(rk AS INTEGER) AS rank, product_name, current_stock, units_sold, days_of_stock_left
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY days_of_stock_left NULLS LAST,
+                                   product_name NULLS LAST, current_stock) AS rk FROM d) t
+WHERE rk <= 10
+"""
+
+STOCK_HEALTH_SQL = _RUNWAY_SQL + """
+SELECT seller_id, product_name, current_stock, units_sold, days_of_stock_left,
+       CASE WHEN days_of_stock_left IS NULL THEN 'No sales data' WHEN days_of_stock_left < 7 THEN 'Critical'
+            WHEN days_of_stock_left < 14 THEN 'Low' WHEN days_of_stock_left < 30 THEN 'Adequate'
+            ELSE 'Healthy' END AS health
+FROM d
+"""
+
+UNFULFILLED_BY_CATEGORY_SQL = """
+WITH g AS (
+  SELECT i.seller_id, c.category_name, COUNT(*) AS unfulfilled_count
+  FROM order_items i JOIN products p ON i.product_id = p.product_id JOIN categories c ON p.category_id = c.category_id
+  WHERE i.status = 'Unfulfilled' GROUP BY i.seller_id, c.category_name)
+SELECT seller_id, category_name, unfulfilled_count,
+       CAST((200 * unfulfilled_count + SUM(unfulfilled_count) OVER (PARTITION BY seller_id))
+            // (2 * SUM(unfulfilled_count) OVER (PARTITION BY seller_id)) AS INTEGER) AS share_pct,
+       CAST(ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY unfulfilled_count DESC, category_name) AS INTEGER) AS rank
+FROM g
+"""
+
+SELLER_DASHBOARD_SQL = """
+WITH s AS (SELECT user_id AS seller_id FROM accounts WHERE is_seller),
+inv AS (SELECT seller_id, COUNT(*) AS listing_count, SUM(quantity * unit_price) AS stock_value,
+               COUNT(*) FILTER (WHERE quantity < 5) AS low_stock_count FROM inventory GROUP BY seller_id),
+so AS (SELECT i.seller_id, i.order_id, o.order_date, BOOL_OR(i.status = 'Unfulfilled') AS open
+       FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id GROUP BY i.seller_id, i.order_id, o.order_date),
+cnt AS (SELECT seller_id, COUNT(*) FILTER (WHERE NOT open) AS fulfilled_orders,
+               COUNT(*) FILTER (WHERE open) AS unfulfilled_orders FROM so GROUP BY seller_id),
+newest AS (SELECT seller_id, LIST(order_id ORDER BY order_date DESC NULLS FIRST, order_id) AS ids
+           FROM so WHERE open GROUP BY seller_id),
+firsts AS (SELECT i.seller_id, LIST(i.inventory_id ORDER BY p.product_name NULLS LAST, i.inventory_id) AS ids
+           FROM inventory i JOIN products p ON p.product_id = i.product_id GROUP BY i.seller_id)
+SELECT s.seller_id, COALESCE(inv.listing_count, 0) AS listing_count,
+       CAST(COALESCE(inv.stock_value, 0) AS DECIMAL(31,2)) AS stock_value,
+       COALESCE(inv.low_stock_count, 0) AS low_stock_count, COALESCE(cnt.fulfilled_orders, 0) AS fulfilled_orders,
+       COALESCE(cnt.unfulfilled_orders, 0) AS unfulfilled_orders,
+       COALESCE(list_slice(newest.ids, 1, 5), []) AS newest_open_orders,
+       COALESCE(list_slice(firsts.ids, 1, 5), []) AS first_listings
+FROM s LEFT JOIN inv ON inv.seller_id = s.seller_id LEFT JOIN cnt ON cnt.seller_id = s.seller_id
+LEFT JOIN newest ON newest.seller_id = s.seller_id LEFT JOIN firsts ON firsts.seller_id = s.seller_id
+"""

@@ -383,3 +383,99 @@ COUNT_PRODUCTS_SQL = """
 SELECT COUNT(DISTINCT p.product_id) AS product_count
 FROM products p JOIN categories c ON p.category_id = c.category_id JOIN accounts a ON p.owner_id = a.user_id
 """
+
+
+_RATED_PRODUCTS_SQL = """
+  SELECT p.*, c.category_name, COALESCE(a.first_name, '') || ' ' || COALESCE(a.last_name, '') AS owner_name,
+         COALESCE(CAST(r.s AS DOUBLE) / r.n, 0.0) AS avg_rating, COALESCE(r.n, 0) AS review_count
+  FROM products p JOIN categories c ON p.category_id = c.category_id JOIN accounts a ON p.owner_id = a.user_id
+  LEFT JOIN (SELECT product_id, SUM(rating) AS s, COUNT(*) AS n FROM reviews
+             WHERE product_id IS NOT NULL GROUP BY product_id) r ON r.product_id = p.product_id
+"""
+
+SEARCH_PRODUCTS_SQL = f"""
+WITH m AS ({_RATED_PRODUCTS_SQL}),
+priced AS (SELECT m.*, (SELECT MIN(unit_price) FROM inventory i WHERE i.product_id = m.product_id AND i.quantity > 0)
+                       AS price FROM m),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY product_name NULLS LAST, product_id) AS pos,
+                  COUNT(*) OVER () AS total_count FROM priced)
+SELECT CAST(pos AS INTEGER) AS position, product_id, product_name, category_name, price, avg_rating, review_count,
+       total_count
+FROM ranked WHERE pos <= 12
+"""
+
+BROWSE_CATEGORY_SQL = f"""
+WITH m AS ({_RATED_PRODUCTS_SQL}),
+priced AS (SELECT m.*, (SELECT MIN(unit_price) FROM inventory i WHERE i.product_id = m.product_id) AS price FROM m),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY category_id ORDER BY product_name NULLS LAST, product_id) AS pos
+           FROM priced)
+SELECT category_id, CAST(pos AS INTEGER) AS position, CAST(CEIL(pos / 12.0) AS INTEGER) AS page, product_id,
+       product_name, price, avg_rating, review_count
+FROM ranked
+"""
+
+FEATURED_PRODUCTS_SQL = f"""
+WITH m AS ({_RATED_PRODUCTS_SQL}),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY avg_rating DESC, review_count DESC, product_id) AS rk FROM m)
+SELECT CAST(rk AS INTEGER) AS rank, product_id, product_name, avg_rating, review_count FROM ranked WHERE rk <= 6
+"""
+
+AVAILABLE_PRODUCTS_SQL = f"""
+WITH m AS ({_RATED_PRODUCTS_SQL})
+SELECT product_id, product_name, category_name, owner_name, avg_rating, review_count FROM m
+WHERE product_id IN (SELECT product_id FROM inventory WHERE quantity > 0)
+"""
+
+TOP_EXPENSIVE_PRODUCTS_SQL = f"""
+WITH m AS ({_RATED_PRODUCTS_SQL}),
+hi AS (SELECT product_id, MAX(unit_price) AS max_price FROM inventory WHERE unit_price > 0 GROUP BY product_id),
+ranked AS (SELECT m.*, hi.max_price, ROW_NUMBER() OVER (ORDER BY hi.max_price DESC, m.product_id) AS rk
+           FROM m JOIN hi ON hi.product_id = m.product_id)
+SELECT CAST(rk AS INTEGER) AS rank, product_id, product_name, max_price, avg_rating, review_count
+FROM ranked WHERE rk <= 5
+"""
+
+RATING_BADGES_SQL = """
+WITH r AS (SELECT p.product_id, COALESCE(SUM(v.rating), 0) AS s, COUNT(v.rating) AS n
+           FROM products p LEFT JOIN reviews v ON v.product_id = p.product_id GROUP BY p.product_id)
+SELECT product_id,
+       CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n ELSE 0.0 END AS avg_rating,
+       n > 0 AND 2 * s >= 9 * n AS top_rated,
+       CAST(CASE WHEN n > 0 THEN LEAST(5, s // n) ELSE 0 END AS INTEGER) AS catalog_full_stars,
+       CASE WHEN n > 0 THEN (10 * s // n) % 10 <> 0 AND LEAST(5, s // n) < 5 ELSE FALSE END AS catalog_half_star,
+       CASE WHEN n > 0 THEN LEAST(5.0, CAST(2 * s // n AS DOUBLE) / 2.0) ELSE 0.0 END AS review_page_stars
+FROM r
+"""
+
+PRODUCT_OVERVIEW_SQL = """
+WITH best AS (
+  SELECT product_id, seller_id FROM (
+    SELECT product_id, seller_id, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY unit_price, inventory_id) AS k
+    FROM inventory WHERE quantity > 0) t WHERE k = 1),
+st AS (
+  SELECT seller_id, SUM(rating) AS s, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE rating = 1) AS r1, COUNT(*) FILTER (WHERE rating = 2) AS r2,
+         COUNT(*) FILTER (WHERE rating = 3) AS r3, COUNT(*) FILTER (WHERE rating = 4) AS r4,
+         COUNT(*) FILTER (WHERE rating = 5) AS r5
+  FROM reviews WHERE seller_id IS NOT NULL GROUP BY seller_id),
+top AS (
+  SELECT seller_id, review_id FROM (
+    SELECT seller_id, review_id, ROW_NUMBER() OVER (PARTITION BY seller_id
+           ORDER BY upvotes - downvotes DESC, review_date DESC NULLS LAST, review_id) AS k
+    FROM reviews WHERE seller_id IS NOT NULL) t WHERE k = 1)
+SELECT p.product_id, b.seller_id,
+       CASE WHEN b.seller_id IS NOT NULL THEN
+         COALESCE(CAST(CAST((200 * st.s + st.n) // (2 * st.n) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)), 0.00) END
+         AS seller_avg_rating,
+       CASE WHEN b.seller_id IS NOT NULL THEN COALESCE(st.n, 0) END AS seller_review_count,
+       CASE WHEN b.seller_id IS NOT NULL THEN MAP {1: COALESCE(st.r1, 0), 2: COALESCE(st.r2, 0), 3: COALESCE(st.r3, 0),
+                                                 4: COALESCE(st.r4, 0), 5: COALESCE(st.r5, 0)} END AS stars,
+       top.review_id AS top_review_id,
+       CASE WHEN b.seller_id IS NOT NULL THEN FALSE END AS viewer_bought
+FROM products p LEFT JOIN best b ON b.product_id = p.product_id
+LEFT JOIN st ON st.seller_id = b.seller_id LEFT JOIN top ON top.seller_id = b.seller_id
+"""
+
+CATEGORY_LOOKUP_SQL = """
+SELECT category_id, category_name, created_at FROM categories
+"""

@@ -242,3 +242,24 @@ COUNT_INVENTORY_SQL = """
 SELECT seller_id, COUNT(*) AS offer_count FROM inventory
 WHERE product_id IN (SELECT product_id FROM products) GROUP BY seller_id
 """
+
+INVENTORY_DETAILS_SQL = """
+SELECT i.inventory_id, i.seller_id, COALESCE(a.first_name, '') || ' ' || COALESCE(a.last_name, '') AS seller_name,
+       i.product_id, p.product_name, p.category_id, c.category_name, p.image, i.quantity, i.unit_price,
+       COALESCE((SELECT CAST(SUM(rating) AS DOUBLE) / COUNT(*) FROM reviews r WHERE r.seller_id = i.seller_id), 0.0)
+         AS seller_rating
+FROM inventory i JOIN products p ON p.product_id = i.product_id JOIN categories c ON c.category_id = p.category_id
+JOIN accounts a ON a.user_id = i.seller_id
+"""
+
+SELLER_INVENTORY_SQL = """
+WITH m AS (
+  SELECT i.seller_id, i.inventory_id, i.product_id, p.product_name, c.category_name, i.quantity, i.unit_price
+  FROM inventory i JOIN products p ON p.product_id = i.product_id JOIN categories c ON c.category_id = p.category_id
+  WHERE i.seller_id IN (SELECT user_id FROM accounts)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY product_name NULLS LAST, inventory_id) AS pos,
+             COUNT(*) OVER (PARTITION BY seller_id) AS total_count FROM m)
+SELECT seller_id, CAST(pos AS INTEGER) AS position, inventory_id, product_id, product_name, category_name, quantity,
+       unit_price, total_count
+FROM r WHERE pos <= 20
+"""

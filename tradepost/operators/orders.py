@@ -54,6 +54,11 @@ def line_order() -> list[Column]:
         F.col("product_name").asc_nulls_last(),
         F.col("product_id").asc(),
         F.col("seller_id").asc(),
+        # Repeated line keys with different values: a fixed order, no more.
+        F.col("quantity").asc_nulls_last(),
+        F.col("price").asc_nulls_last(),
+        F.col("status").asc_nulls_last(),
+        F.col("fulfillment_date").asc_nulls_last(),
     ]
 
 
@@ -65,6 +70,10 @@ def nested_items(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.col("seller_last").isNull().alias("k2n"), F.col("seller_last").alias("k2"),
         F.col("product_name").isNull().alias("k3n"), F.col("product_name").alias("k3"),
         F.col("product_id").alias("k4"), F.col("seller_id").alias("k5"),
+        F.col("quantity").isNull().alias("k6n"), F.col("quantity").alias("k6"),
+        F.col("price").isNull().alias("k7n"), F.col("price").alias("k7"),
+        F.col("status").isNull().alias("k8n"), F.col("status").alias("k8"),
+        F.col("fulfillment_date").isNull().alias("k9n"), F.col("fulfillment_date").alias("k9"),
     )
     item = F.struct(*[F.col(c) for c in ITEM_FIELDS])
     return lines.groupBy(*by).agg(
@@ -461,3 +470,96 @@ WITH per AS (SELECT i.seller_id, i.order_id, BOOL_OR(i.status = 'Unfulfilled') A
 SELECT seller_id, COUNT(*) FILTER (WHERE NOT open) AS fulfilled_orders, COUNT(*) FILTER (WHERE open) AS unfulfilled_orders
 FROM per GROUP BY seller_id
 """
+
+
+_LINES_SQL = """
+  SELECT i.*, p.product_name, p.image, a.first_name AS sf, a.last_name AS sl,
+         COALESCE(a.first_name, '') || ' ' || COALESCE(a.last_name, '') AS seller_name,
+         i.price * i.quantity AS line_total
+  FROM order_items i JOIN products p ON p.product_id = i.product_id JOIN accounts a ON a.user_id = i.seller_id
+"""
+_LINE_ORDER_SQL = (
+    "sf NULLS LAST, sl NULLS LAST, product_name NULLS LAST, product_id, seller_id, "
+    "quantity NULLS LAST, price NULLS LAST, status NULLS LAST, fulfillment_date NULLS LAST"
+)
+_ITEM_SQL = (
+    "{'product_id': product_id, 'product_name': product_name, 'seller_id': seller_id, 'seller_name': seller_name, "
+    "'quantity': quantity, 'price': price, 'line_total': line_total, 'status': status, "
+    "'fulfillment_date': fulfillment_date}"
+)
+
+ORDER_LINES_SQL = f"""
+WITH l AS ({_LINES_SQL})
+SELECT order_id, CAST(ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY {_LINE_ORDER_SQL}) AS INTEGER) AS line_no,
+       product_id, product_name, image, seller_id, seller_name, quantity, price, line_total, status, fulfillment_date
+FROM l
+"""
+
+BUYER_ORDERS_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+items AS (SELECT order_id, LIST({_ITEM_SQL} ORDER BY {_LINE_ORDER_SQL}) AS items FROM l GROUP BY order_id),
+o AS (SELECT o.*, COALESCE(a.first_name, '') || ' ' || COALESCE(a.last_name, '') AS buyer_name, a.address,
+             ROW_NUMBER() OVER (PARTITION BY o.buyer_id ORDER BY o.order_date DESC NULLS FIRST, o.order_id) AS pos,
+             COUNT(*) OVER (PARTITION BY o.buyer_id) AS total_count
+      FROM shop_orders o JOIN accounts a ON a.user_id = o.buyer_id)
+SELECT o.buyer_id, CAST(o.pos AS INTEGER) AS position, o.order_id, o.order_date, o.total_amount, o.num_products,
+       o.order_status, o.buyer_name, o.address, COALESCE(items.items, []) AS items, o.total_count
+FROM o LEFT JOIN items ON items.order_id = o.order_id WHERE o.pos <= 10
+"""
+
+SELLER_ORDERS_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+per AS (SELECT seller_id, order_id, COUNT(*) FILTER (WHERE status = 'Unfulfilled') AS pending_count
+        FROM order_items GROUP BY seller_id, order_id),
+m AS (SELECT per.seller_id, per.order_id, o.buyer_id, COALESCE(a.first_name, '') || ' ' || COALESCE(a.last_name, '')
+             AS buyer_name, a.address, o.order_date, o.total_amount,
+             CASE WHEN per.pending_count > 0 THEN 'Unfulfilled' ELSE 'Fulfilled' END AS seller_status,
+             per.pending_count,
+             ROW_NUMBER() OVER (PARTITION BY per.seller_id ORDER BY o.order_date DESC NULLS FIRST, o.order_id) AS pos,
+             COUNT(*) OVER (PARTITION BY per.seller_id) AS total_count
+      FROM per JOIN shop_orders o ON o.order_id = per.order_id JOIN accounts a ON a.user_id = o.buyer_id),
+items AS (SELECT order_id, seller_id, LIST({_ITEM_SQL} ORDER BY {_LINE_ORDER_SQL}) AS items
+          FROM l GROUP BY order_id, seller_id)
+SELECT m.seller_id, CAST(m.pos AS INTEGER) AS position, m.order_id, m.buyer_id, m.buyer_name, m.address, m.order_date,
+       m.total_amount, m.seller_status, m.pending_count, COALESCE(items.items, []) AS items, m.total_count
+FROM m LEFT JOIN items ON items.order_id = m.order_id AND items.seller_id = m.seller_id WHERE m.pos <= 10
+"""
+
+SEARCH_ORDERS_SQL = BUYER_ORDERS_SQL.replace("o.pos <= 10", "o.pos <= 100")
+
+BUYER_SELLERS_SQL = """
+WITH d AS (SELECT DISTINCT o.buyer_id, i.seller_id FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id),
+n AS (SELECT d.buyer_id, d.seller_id, COALESCE(a.first_name, '') || ' ' || COALESCE(a.last_name, '') AS seller_name
+      FROM d JOIN accounts a ON a.user_id = d.seller_id)
+SELECT buyer_id, CAST(ROW_NUMBER() OVER (PARTITION BY buyer_id ORDER BY seller_name, seller_id) AS INTEGER) AS position,
+       seller_id, seller_name
+FROM n
+"""
+
+BUYER_PRODUCTS_SQL = """
+WITH d AS (SELECT DISTINCT o.buyer_id, i.product_id FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id),
+n AS (SELECT d.buyer_id, d.product_id, p.product_name FROM d JOIN products p ON p.product_id = d.product_id)
+SELECT buyer_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY buyer_id ORDER BY product_name NULLS LAST, product_id) AS INTEGER) AS position,
+       product_id, product_name
+FROM n
+"""
+
+PURCHASES_SINCE_SQL = """
+SELECT o.buyer_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY o.buyer_id ORDER BY o.order_date DESC NULLS LAST, o.order_id,
+                               i.product_id, i.seller_id) AS INTEGER) AS position,
+       o.order_id, i.product_id, i.seller_id, o.order_date
+FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+"""
+
+ORDER_PREVIEWS_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+per AS (SELECT order_id, COUNT(DISTINCT seller_name) AS seller_names, COUNT(*) AS n,
+               LIST({{'quantity': quantity, 'product_name': product_name}} ORDER BY {_LINE_ORDER_SQL}) AS lines
+        FROM l GROUP BY order_id)
+SELECT o.order_id, o.buyer_id, o.num_products, COALESCE(per.seller_names, 0) AS seller_names,
+       COALESCE(list_slice(per.lines, 1, 3), []) AS first_lines, GREATEST(COALESCE(per.n, 0) - 3, 0) AS more_lines
+FROM shop_orders o LEFT JOIN per ON per.order_id = o.order_id
+WHERE o.buyer_id IN (SELECT user_id FROM accounts)
+"""

@@ -291,3 +291,36 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
         FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"""
     for t, c, p, pc in REFERENCES
 )
+
+
+def _required_values_sql() -> str:
+    parts = []
+    for table in SHOP_TABLES:
+        key = _sql_row_key(table)
+        for col in SCHEMAS[table].fieldNames():
+            if col not in NULLABLE.get(table, set()) and col not in NULLABLE_TIMES:
+                parts.append(f"SELECT '{table}', {key}, 'not_null', '{col}' FROM {table} WHERE {col} IS NULL")
+            if col in MAX_LENGTH:
+                parts.append(
+                    f"SELECT '{table}', {key}, 'too_long', '{col}' FROM {table} WHERE length({col}) > {MAX_LENGTH[col]}"
+                )
+            if (table, col) in ALLOWED:
+                values = ", ".join(f"'{v}'" for v in ALLOWED[(table, col)])
+                parts.append(f"SELECT '{table}', {key}, 'bad_value', '{col}' FROM {table} WHERE {col} NOT IN ({values})")
+    parts.append(
+        f"SELECT 'reviews', {_sql_row_key('reviews')}, 'bad_value', 'rating' FROM reviews WHERE rating NOT BETWEEN 1 AND 5"
+    )
+    parts.append(
+        f"SELECT 'reviews', {_sql_row_key('reviews')}, 'bad_value', 'target' FROM reviews "
+        "WHERE (product_id IS NULL) = (seller_id IS NULL)"
+    )
+    parts.append(
+        f"SELECT 'review_votes', {_sql_row_key('review_votes')}, 'bad_value', 'vote_type' FROM review_votes "
+        "WHERE vote_type NOT IN (1, -1)"
+    )
+    return (
+        "SELECT * FROM (" + " UNION ALL ".join(parts) + ") t(table_name, row_key, rule, column_name)"
+    )
+
+
+CHECK_REQUIRED_VALUES_SQL = _required_values_sql()

@@ -318,3 +318,41 @@ SELECT review_id, user_id, comment, review_date, product_id, seller_id, rating,
        CAST(NULL AS INTEGER) AS viewer_vote
 FROM p
 """
+
+_STORED_VOTES_SQL = """
+  SELECT user_id, review_id, vote_type AS vote FROM (
+    SELECT user_id, review_id, vote_type,
+           ROW_NUMBER() OVER (PARTITION BY user_id, review_id ORDER BY voted_at DESC NULLS LAST, vote_type DESC) AS k
+    FROM review_votes WHERE vote_type IN (1, -1)) t
+  WHERE k = 1
+"""
+
+REVIEWS_WITH_VOTE_SQL = """
+SELECT review_id, user_id, comment, review_date, product_id, seller_id, rating, upvotes, downvotes,
+       upvotes - downvotes AS helpfulness, CAST(NULL AS INTEGER) AS viewer_vote
+FROM reviews
+"""
+
+RECENT_REVIEWS_SQL = f"""
+WITH v AS ({_STORED_VOTES_SQL}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY review_date DESC NULLS LAST, review_id DESC) AS rk
+      FROM reviews)
+SELECT r.review_id, r.user_id, r.comment, r.review_date, r.product_id, r.seller_id, r.rating, r.upvotes, r.downvotes,
+       r.upvotes - r.downvotes AS helpfulness, v.vote AS own_vote, CAST(r.rk AS INTEGER) AS rank
+FROM r LEFT JOIN v ON v.user_id = r.user_id AND v.review_id = r.review_id
+WHERE r.rk <= 5
+"""
+
+USER_REVIEWS_SQL = """
+SELECT review_id, user_id, comment, review_date, product_id, seller_id, rating, upvotes, downvotes,
+       upvotes - downvotes AS helpfulness,
+       CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY review_date DESC NULLS FIRST, review_id) AS INTEGER)
+         AS position
+FROM reviews
+"""
+
+REVIEWS_FOR_TARGETS_SQL = """
+SELECT review_id, user_id, comment, review_date, product_id, seller_id, rating, upvotes, downvotes,
+       upvotes - downvotes AS helpfulness
+FROM reviews WHERE seller_id IS NOT NULL AND product_id IS NULL
+"""
