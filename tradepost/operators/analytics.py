@@ -53,12 +53,11 @@ def _catalog_dims(shop: Shop) -> DataFrame:
 
 
 def _lines_by_category(shop: Shop, as_of, days, seller_id) -> DataFrame:
+    # Lines are nearly unique per (seller, product, order), so collapsing them
+    # before the join would cost a shuffle and save nothing; the aggregates
+    # after the join combine map-side instead.
     lines = recent_lines(shop, as_of, days, seller_id)
-    # Collapse lines to (seller, product, order) before touching the dimensions.
-    per_order = lines.groupBy("seller_id", "product_id", "order_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales")
-    )
-    return per_order.join(_catalog_dims(shop), "product_id", "inner")
+    return lines.join(_catalog_dims(shop), "product_id", "inner")
 
 
 def sales_by_category(
@@ -384,9 +383,7 @@ def seller_analytics_report(
     tagged = lines.withColumn("days", F.explode(fits))
     dims = _catalog_dims(shop)
 
-    per_order = tagged.groupBy("days", "seller_id", "product_id", "order_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales")
-    ).join(dims, "product_id", "inner")
+    per_order = tagged.join(dims, "product_id", "inner")
     categories = per_order.groupBy("days", "seller_id", "category_name").agg(
         F.sum("quantity").cast("long").alias("sold_quantity"),
         F.sum("sales").alias("total_sales"),
