@@ -25,7 +25,10 @@ CSV_OPTIONS = {
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
+# On read, an unquoted empty field must become null and a quoted one the
+# empty string; with nullValue "" Spark would turn both into null, so the null
+# marker is a value that never occurs in a field.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -109,3 +112,18 @@ def export_product_documents(spark: SparkSession, source, target: str | None = N
     out = target or new_run_folder(spark, scratch_path(spark, "product_documents"))
     docs.write.mode("errorifexists").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(out)
     return spark.read.schema(docs.schema).json(out)
+
+
+PRODUCT_DOCUMENTS_SQL = """
+WITH n AS (SELECT user_id, COALESCE(first_name, '') || ' ' || COALESCE(last_name, '') AS name FROM accounts),
+o AS (SELECT i.product_id,
+             LIST({'inventory_id': i.inventory_id, 'seller_id': i.seller_id, 'seller_name': n.name,
+                   'quantity': i.quantity, 'unit_price': i.unit_price} ORDER BY i.unit_price, i.inventory_id) AS offers
+      FROM inventory i JOIN n ON n.user_id = i.seller_id WHERE i.quantity > 0 GROUP BY i.product_id),
+r AS (SELECT product_id, AVG(rating) AS a, COUNT(*) AS c FROM reviews
+      WHERE product_id IS NOT NULL AND rating IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, p.product_name, c.category_name, n.name AS owner_name, COALESCE(r.a, 0.0) AS avg_rating,
+       COALESCE(r.c, 0) AS review_count, COALESCE(o.offers, []) AS offers
+FROM products p JOIN categories c ON c.category_id = p.category_id JOIN n ON n.user_id = p.owner_id
+LEFT JOIN r ON r.product_id = p.product_id LEFT JOIN o ON o.product_id = p.product_id
+"""
