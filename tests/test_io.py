@@ -108,3 +108,30 @@ def test_parameterized_sql(spark, small):
     ).first()["n"]
     want = open_shop(spark, small).order_items.where("quantity >= 2").count()
     assert got == want
+
+
+def test_load_csv_by_header(spark, small, tmp_path):
+    out = str(tmp_path / "csv")
+    exports.export_tables_csv(spark, small, target=out)
+    shop = open_shop(spark, small)
+    back = exports.load_csv(spark, "reviews", f"{out}/reviews")
+    original = shop.reviews
+    assert back.columns == original.columns
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_table_counts(spark, small):
+    counts = {r["table_name"]: r["row_count"] for r in exports.table_counts(spark, small).collect()}
+    shop = open_shop(spark, small)
+    assert counts == {t: shop.table(t).count() for t in SHOP_TABLES}
+
+
+def test_paginate(spark):
+    from tradepost.functions.ranking import paginate
+
+    df = spark.range(25).select(F.col("id"), (F.col("id") % 2).alias("g"))
+    page = paginate(df, [F.col("id").asc()], 3, 10).collect()
+    assert [r["id"] for r in page] == list(range(20, 25))
+    assert page[0]["total"] == 25 and page[0]["total_pages"] == 3 and page[0]["has_prev"] and not page[0]["has_next"]
+    grouped = paginate(df, [F.col("id").asc()], 2, 5, by=["g"]).collect()
+    assert sorted(r["id"] for r in grouped if r["g"] == 0) == [10, 12, 14, 16, 18]

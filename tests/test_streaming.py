@@ -70,3 +70,30 @@ def test_review_votes_resume_and_redelivery(spark, odd, tmp_path):
     touched = results.where("accepted").select("review_id").distinct()
     want = tables["reviews"].join(touched, "review_id", "left_semi").select("review_id", "upvotes", "downvotes")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replay_stream_applies_each_command_once(spark, small, tmp_path):
+    from tradepost.plans.replay import replay_state
+    from tradepost.streaming import replay
+
+    chunks = _split(os.path.join(small, "user_actions.parquet"), str(tmp_path / "log"), 2)
+    base = open_shop(spark, small)
+    ckpt, state = str(tmp_path / "ckpt"), str(tmp_path / "state")
+    chunks[0].to_parquet(tmp_path / "log" / "part-0.parquet")
+    replay.run_replay_stream(spark, base, str(tmp_path / "log"), ckpt, state)
+    # Restart with the rest of the log and a redelivered copy of the first file.
+    chunks[1].to_parquet(tmp_path / "log" / "part-1.parquet")
+    chunks[0].to_parquet(tmp_path / "log" / "part-2.parquet")
+    replay.run_replay_stream(spark, base, str(tmp_path / "log"), ckpt, state)
+    results = replay.command_results(spark, state)
+    distinct = base.user_actions.select("seq").distinct().count()
+    assert results.count() == distinct == results.select("seq").distinct().count()
+    # With everything in one batch the stream equals the one-shot replay.
+    one = str(tmp_path / "one")
+    os.makedirs(one)
+    pq.write_table(pq.read_table(os.path.join(small, "user_actions.parquet")), os.path.join(one, "all.parquet"))
+    replay.run_replay_stream(spark, base, one, str(tmp_path / "ckpt1"), str(tmp_path / "state1"))
+    got = replay.command_results(spark, str(tmp_path / "state1")).select("seq", "accepted", "reason")
+    _, want = replay_state(base)
+    want = want.select("seq", "accepted", "reason")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

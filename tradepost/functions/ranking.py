@@ -78,3 +78,28 @@ def page_per_group(
     w = Window.partitionBy(*by).orderBy(*order)
     ranked = df.withColumn(name, F.row_number().over(w))
     return ranked.where((F.col(name) <= offset + limit)).where(F.col(name) > offset)
+
+
+def paginate(
+    df: DataFrame, order: list[Column], page: int, per_page: int, by: list[str] | None = None
+) -> DataFrame:
+    """One page of each group (or of the whole frame) with the paging facts a
+    page shows: position, total, total_pages = ceil(total / per_page),
+    has_prev and has_next.  Pages start at 1."""
+    if page < 1 or per_page < 1:
+        raise ValueError("page and per_page start at 1")
+    by = list(by or [])
+    offset = (page - 1) * per_page
+    if by:
+        rows = page_per_group(df, by, order, offset, per_page)
+        totals = df.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
+        out = rows.join(totals, by, "inner")
+    else:
+        total = df.agg(F.count(F.lit(1))).scalar()
+        top = df.orderBy(*order).limit(offset + per_page)
+        out = rank_rows(top, order, None, "position", partitions=1).where(F.col("position") > offset)
+        out = out.withColumn("total", total)
+    pages = ((F.col("total") + per_page - 1) / per_page).cast("long")
+    return out.withColumn("total_pages", pages).withColumn("has_prev", F.lit(page > 1)).withColumn(
+        "has_next", F.lit(page) < F.col("total_pages")
+    )

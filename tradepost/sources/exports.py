@@ -40,6 +40,33 @@ def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def load_csv(spark: SparkSession, table: str, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed load of a table exported as CSV with a header, whose columns may
+    come in another order (``columns`` names the file's order; by default the
+    header decides).  An unquoted empty field is null; values that do not fit
+    their type fail the read."""
+    schema = SCHEMAS[table]
+    if columns is None:
+        header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+        columns = header
+    from pyspark.sql import types as T
+
+    file_schema = T.StructType([schema[c] if c in schema.fieldNames() else T.StructField(c, T.StringType()) for c in columns])
+    df = spark.read.schema(file_schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(*[F.col(c) if c in columns else F.lit(None).cast(schema[c].dataType).alias(c) for c in schema.fieldNames()])
+
+
+def table_counts(spark: SparkSession, source) -> DataFrame:
+    """Row count of each shop table, one aggregate per table."""
+    shop = open_shop(spark, source)
+    parts = [shop.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+             for t in SHOP_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def export_tables_csv(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Write each of the ten tables to a CSV folder with a header; returns
     (table_name, row_count) of the rows written."""
