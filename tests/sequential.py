@@ -134,12 +134,13 @@ def apply_votes(folder):
     out = {}
     for c in cmds(folder, "vote"):
         v, r = c["vote_type"], c["review_id"]
+        now = state.get((c["user_id"], r))
         if v not in (1, -1):
-            out[c["seq"]] = (False, "bad_vote", None)
+            out[c["seq"]] = (False, "bad_vote", now)
         elif r not in authors:
-            out[c["seq"]] = (False, "no_review", None)
+            out[c["seq"]] = (False, "no_review", now)
         elif authors[r] == c["user_id"]:
-            out[c["seq"]] = (False, "own_review", None)
+            out[c["seq"]] = (False, "own_review", now)
         else:
             k = (c["user_id"], r)
             cur = state.get(k)
