@@ -126,3 +126,16 @@ def test_rank_rows_with_a_hot_group(spark):
     got = rank_rows(df, order, ["g"], "pos", partitions=16)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_approximate_order_counts_stay_close(spark, medium):
+    # A long look-back so groups hold hundreds of orders.
+    approx = analytics.sales_by_category_approx(spark, medium, days=800)
+    exact = analytics.sales_by_category(spark, medium, days=800)
+    joined = exact.join(approx.withColumnRenamed("order_count", "estimate").select(
+        "seller_id", "category_name", "estimate"), ["seller_id", "category_name"], "full")
+    row = joined.agg(
+        F.count_if(F.col("estimate").isNull() | F.col("order_count").isNull()).alias("missing"),
+        F.max(F.abs(F.col("estimate") - F.col("order_count")) / F.col("order_count")).alias("worst"),
+    ).first()
+    assert row["missing"] == 0 and row["worst"] <= 0.05
