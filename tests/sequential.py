@@ -370,3 +370,245 @@ def listing_commands(folder):
                 inv[pair[0]]["quantity"] += c["quantity"]
         out[c["seq"]] = (r is None, r)
     return out, {i: (row["quantity"], row["unit_price"]) for i, row in inv.items()}
+
+
+def _lines(folder):
+    lines: dict = {}
+    for r in load(folder, "cart_items"):
+        lines.setdefault((r["cart_id"], r["product_id"], r["seller_id"]), []).append(dict(r))
+    return lines
+
+
+def set_cart_quantity(folder):
+    carts, offer, lines = user_cart(folder), offers(folder), _lines(folder)
+    out = {}
+    for c in cmds(folder, "set_cart_quantity"):
+        key = (carts.get(c["user_id"]), c["product_id"], c["seller_id"])
+        rows = lines.get(key, [])
+        o = offer.get((c["seller_id"], c["product_id"]))
+        q = c["quantity"]
+        if not any(r["status"] == "in_cart" for r in rows):
+            out[c["seq"]] = (False, "no_line", None)
+        elif q is None or q < 1:
+            out[c["seq"]] = (False, "bad_quantity", None)
+        elif o is None:
+            out[c["seq"]] = (False, "no_offer", None)
+        elif q > o["quantity"]:
+            out[c["seq"]] = (False, "over_stock", None)
+        else:
+            for r in rows:
+                if r["status"] == "in_cart":
+                    r["quantity"] = q
+            out[c["seq"]] = (True, None, q)
+    return out
+
+
+def move_cart_items(folder):
+    carts, offer, lines = user_cart(folder), offers(folder), _lines(folder)
+    out = {}
+    for c in cmds(folder, "save_for_later", "move_to_cart"):
+        key = (carts.get(c["user_id"]), c["product_id"], c["seller_id"])
+        rows = lines.get(key, [])
+        o = offer.get((c["seller_id"], c["product_id"]))
+        if not rows:
+            out[c["seq"]] = (False, "no_line", None)
+        elif c["action"] == "move_to_cart" and (o is None or o["quantity"] <= 0):
+            out[c["seq"]] = (False, "out_of_stock", None)
+        else:
+            status = "in_cart" if c["action"] == "move_to_cart" else "saved_for_later"
+            for r in rows:
+                r["status"] = status
+            out[c["seq"]] = (True, None, status)
+    return out
+
+
+def remove_cart_items(folder):
+    carts, lines = user_cart(folder), _lines(folder)
+    out = {}
+    for c in cmds(folder, "remove_from_cart"):
+        key = (carts.get(c["user_id"]), c["product_id"], c["seller_id"])
+        rows = lines.pop(key, [])
+        out[c["seq"]] = (True, None, len(rows)) if rows else (False, "no_line", 0)
+    return out
+
+
+def promote_sellers(folder):
+    flags = {}
+    for a in load(folder, "accounts"):
+        flags[a["user_id"]] = bool(a["is_seller"]) or flags.get(a["user_id"], False)
+    out = {}
+    for c in cmds(folder, "become_seller"):
+        u = c["user_id"]
+        if u not in flags:
+            out[c["seq"]] = (False, "no_account", False)
+        else:
+            out[c["seq"]] = (True, None, not flags[u])
+            flags[u] = True
+    return out
+
+
+def update_listings(folder):
+    inv = {i["inventory_id"]: dict(i) for i in load(folder, "inventory")}
+    out = {}
+    for c in cmds(folder, "update_listing"):
+        row = inv.get(c["inventory_id"])
+        if row is None or row["seller_id"] != c["user_id"]:
+            out[c["seq"]] = (False, "not_found", None, None)
+        elif c["quantity"] is not None and c["quantity"] < 0:
+            out[c["seq"]] = (False, "bad_quantity", None, None)
+        elif c["price"] is not None and c["price"] <= 0:
+            out[c["seq"]] = (False, "bad_price", None, None)
+        else:
+            if c["quantity"] is not None:
+                row["quantity"] = c["quantity"]
+            if c["price"] is not None:
+                row["unit_price"] = c["price"]
+            out[c["seq"]] = (True, None, row["quantity"], row["unit_price"])
+    return out
+
+
+def delete_listings(folder):
+    inv = {i["inventory_id"]: i for i in load(folder, "inventory")}
+    out = {}
+    for c in cmds(folder, "delete_listing"):
+        row = inv.get(c["inventory_id"])
+        if row is None or row["seller_id"] != c["user_id"]:
+            out[c["seq"]] = (False, "not_found")
+        else:
+            del inv[c["inventory_id"]]
+            out[c["seq"]] = (True, None)
+    return out
+
+
+def create_products(folder):
+    sellers = {a["user_id"] for a in load(folder, "accounts") if a["is_seller"]}
+    cats = {c["category_id"] for c in load(folder, "categories")}
+    out = {}
+    for c in cmds(folder, "create_product"):
+        if c["user_id"] not in sellers:
+            r = "not_seller"
+        elif _blank(c["name"]) or _blank(c["text"]):
+            r = "missing_text"
+        elif c["category_id"] not in cats:
+            r = "no_category"
+        elif c["quantity"] is None or c["quantity"] < 0:
+            r = "bad_quantity"
+        elif c["price"] is None or c["price"] <= 0:
+            r = "bad_price"
+        else:
+            r = None
+        out[c["seq"]] = (r is None, r)
+    return out
+
+
+def update_products(folder):
+    owners = {p["product_id"]: p["owner_id"] for p in load(folder, "products")}
+    cats = {c["category_id"] for c in load(folder, "categories")}
+    out = {}
+    for c in cmds(folder, "update_product"):
+        if c["product_id"] not in owners or owners[c["product_id"]] != c["user_id"]:
+            out[c["seq"]] = (False, "not_found")
+        elif c["category_id"] is not None and c["category_id"] not in cats:
+            out[c["seq"]] = (False, "no_category")
+        else:
+            out[c["seq"]] = (True, None)
+    return out
+
+
+def delete_products(folder):
+    owners = {p["product_id"]: p["owner_id"] for p in load(folder, "products")}
+    ordered = {i["product_id"] for i in load(folder, "order_items")}
+    out = {}
+    for c in cmds(folder, "delete_product"):
+        pid = c["product_id"]
+        if pid not in owners or owners[pid] != c["user_id"]:
+            out[c["seq"]] = (False, "not_found")
+        elif pid in ordered:
+            out[c["seq"]] = (False, "ordered")
+        else:
+            del owners[pid]
+            out[c["seq"]] = (True, None)
+    return out
+
+
+def delete_categories(folder):
+    cats = {c["category_id"] for c in load(folder, "categories")}
+    used = {p["category_id"] for p in load(folder, "products")}
+    out = {}
+    for c in cmds(folder, "delete_category"):
+        cid = c["category_id"]
+        if cid not in cats:
+            out[c["seq"]] = (False, "not_found")
+        elif cid in used:
+            out[c["seq"]] = (False, "in_use")
+        else:
+            cats.discard(cid)
+            out[c["seq"]] = (True, None)
+    return out
+
+
+def add_reviews(folder):
+    products = {p["product_id"] for p in load(folder, "products")}
+    users = {a["user_id"] for a in load(folder, "accounts")}
+    reviewed = set()
+    for r in load(folder, "reviews"):
+        if r["product_id"] is not None:
+            reviewed.add((r["user_id"], "product", r["product_id"]))
+        if r["seller_id"] is not None:
+            reviewed.add((r["user_id"], "seller", r["seller_id"]))
+    buyers = {o["order_id"]: o["buyer_id"] for o in load(folder, "shop_orders")}
+    bought = {(buyers[i["order_id"]], i["seller_id"]) for i in load(folder, "order_items")
+              if i["status"] == "Fulfilled" and i["order_id"] in buyers}
+    out = {}
+    for c in cmds(folder, "add_review"):
+        p, s = c["product_id"], c["seller_id"]
+        kind, target = ("product", p) if p is not None else ("seller", s)
+        if (p is None) == (s is None):
+            r = "bad_target"
+        elif c["rating"] is None or not 1 <= c["rating"] <= 5:
+            r = "bad_rating"
+        elif c["text"] is None:
+            r = "missing_comment"
+        elif (kind == "product" and p not in products) or (kind == "seller" and s not in users):
+            r = "no_target"
+        elif (c["user_id"], kind, target) in reviewed:
+            r = "already_reviewed"
+        elif kind == "seller" and (c["user_id"], s) not in bought:
+            r = "not_purchased"
+        else:
+            r = None
+            reviewed.add((c["user_id"], kind, target))
+        out[c["seq"]] = (r is None, r)
+    return out
+
+
+def update_reviews(folder):
+    rows = {r["review_id"]: dict(r) for r in load(folder, "reviews")}
+    out = {}
+    for c in cmds(folder, "update_review"):
+        row = rows.get(c["review_id"])
+        if row is None or row["user_id"] != c["user_id"]:
+            out[c["seq"]] = (False, "not_found", None)
+        elif c["rating"] is not None and not 1 <= c["rating"] <= 5:
+            out[c["seq"]] = (False, "bad_rating", None)
+        else:
+            if c["rating"] is not None:
+                row["rating"] = c["rating"]
+            out[c["seq"]] = (True, None, row["rating"])
+    return out
+
+
+def delete_reviews(folder):
+    rows = {r["review_id"]: r for r in load(folder, "reviews")}
+    votes: dict = {}
+    for v in load(folder, "review_votes"):
+        votes[v["review_id"]] = votes.get(v["review_id"], 0) + 1
+    out = {}
+    for c in cmds(folder, "delete_review"):
+        row = rows.get(c["review_id"])
+        if row is None or row["user_id"] != c["user_id"]:
+            out[c["seq"]] = (False, "not_found", 0)
+        else:
+            del rows[c["review_id"]]
+            out[c["seq"]] = (True, None, votes.pop(c["review_id"], 0))
+    return out
