@@ -5,9 +5,10 @@ actions (one per distinct ``seq``: redelivered copies are identical), decides
 each command as if all were applied one at a time in ``seq`` order, and
 produces new states of the tables it changes plus one result row per command.
 
-Most rules reduce to joins (reasons that do not depend on earlier commands)
-and windows over the key a command touches, ordered by ``seq`` ("the first
-accepted command per key wins", running sums, last value so far).  Guarded
+Most rules reduce to joins (reasons that do not depend on earlier commands),
+to each key's earliest qualifying seq ("the first accepted command per key
+wins", a partial aggregate joined back) and to windows over the key in seq
+order where a running value is needed (running sums, last value so far).  Guarded
 running balances, where a refused step changes later answers, stream through
 each key's commands in ``seq`` order inside one task with ``mapInPandas`` over
 key-sorted partitions, holding only the current value per key.
@@ -16,6 +17,7 @@ key-sorted partitions, holding only the current value per key.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,9 +45,24 @@ def by_seq(*keys: str) -> Window:
     return Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def before(*keys: str) -> Window:
-    """Window over a key's earlier commands in seq order."""
-    return Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+def earliest(df: DataFrame, keys: list[str], cond: Column, name: str) -> DataFrame:
+    """Add ``name``: the smallest seq among rows of the same key for which
+    ``cond`` holds (null when none does).
+
+    "Was there an earlier such command on this key?" is then
+    ``col(name) < seq``.  The minimum is a partial aggregate, combined
+    map-side, so a key holding a third of all commands costs no more than
+    any other; null keys form one key, as they would in a window.
+    """
+    firsts = df.groupBy(*keys).agg(F.min(F.when(cond, F.col("seq"))).alias(name))
+    renamed = firsts.select(*[F.col(k).alias(f"_e_{k}") for k in keys], name)
+    match = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_e_{k}"]) for k in keys])
+    return df.join(renamed, match, "left").drop(*[f"_e_{k}" for k in keys])
+
+
+def earlier(name: str) -> Column:
+    """True when the key's earliest qualifying command came before this one."""
+    return F.coalesce(F.col(name) < F.col("seq"), F.lit(False))
 
 
 def new_ids(
