@@ -139,3 +139,17 @@ def test_approximate_order_counts_stay_close(spark, medium):
         F.max(F.abs(F.col("estimate") - F.col("order_count")) / F.col("order_count")).alias("worst"),
     ).first()
     assert row["missing"] == 0 and row["worst"] <= 0.05
+
+
+def test_running_totals_with_a_hot_group(spark):
+    from tradepost.functions.prefix import running_totals
+
+    # One group holds most rows; sums must equal a plain window's.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 97).alias("g"),
+        (F.col("id") * 7919 % 20011).alias("seq"), (F.col("id") % 13).alias("v"),
+    )
+    got = running_totals(df, ["g"], ["seq"], {"before": F.col("v")}, partitions=16)
+    w = Window.partitionBy("g").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("v").over(w), F.lit(0)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
