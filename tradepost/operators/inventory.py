@@ -145,8 +145,11 @@ def unlisted_products(
 
     first = (page - 1) * UNLISTED_PAGE + 1
     positions = seller_ids.withColumn("position", F.explode(F.sequence(F.lit(first), F.lit(first + UNLISTED_PAGE - 1))))
+    # Only offered products with c below the page's last position can shift
+    # it; the rest are dropped before the join.
+    last = first + UNLISTED_PAGE - 1
     skips = (
-        positions.join(numbered.select("seller_id", "c"), "seller_id", "inner")
+        positions.join(numbered.where(F.col("c") < last).select("seller_id", "c"), "seller_id", "inner")
         .where(F.col("c") < F.col("position"))
         .groupBy("seller_id", "position")
         .agg(F.count(F.lit(1)).alias("skip"))
