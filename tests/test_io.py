@@ -135,3 +135,24 @@ def test_paginate(spark):
     assert page[0]["total"] == 25 and page[0]["total_pages"] == 3 and page[0]["has_prev"] and not page[0]["has_next"]
     grouped = paginate(df, [F.col("id").asc()], 2, 5, by=["g"]).collect()
     assert sorted(r["id"] for r in grouped if r["g"] == 0) == [10, 12, 14, 16, 18]
+
+
+def test_reload_gives_same_tables_up_to_ids(spark, small, tmp_path):
+    first, second = str(tmp_path / "a"), str(tmp_path / "b")
+    snapshot.load_snapshot(spark, small, target=first)
+    snapshot.load_snapshot(spark, small, target=second)
+    for table in SHOP_TABLES:
+        a = spark.read.parquet(f"{first}/{table}.parquet").drop("order_item_id", "vote_id")
+        b = spark.read.parquet(f"{second}/{table}.parquet").drop("order_item_id", "vote_id")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_published_snapshot_is_never_overwritten(spark, small, tmp_path):
+    import pytest
+
+    target = str(tmp_path / "snap")
+    snapshot.load_snapshot(spark, small, target=target)
+    before = spark.read.parquet(f"{target}/accounts.parquet").count()
+    with pytest.raises(FileExistsError):
+        snapshot.write_snapshot(spark, {"accounts": open_shop(spark, small).accounts.limit(1)}, target)
+    assert spark.read.parquet(f"{target}/accounts.parquet").count() == before

@@ -107,6 +107,8 @@ def load_snapshot(
     from tradepost.session import scratch_path
 
     final = target or new_run_folder(spark, scratch_path(spark, "snapshots"))
+    if path_exists(spark, final):
+        raise FileExistsError(f"snapshot {final} already exists; snapshots are never overwritten")
     staging = f"{final.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
     counts = []
     for table in SHOP_TABLES:
@@ -121,6 +123,8 @@ def load_snapshot(
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, int]:
     """Write a set of tables as one new snapshot folder, published last."""
+    if path_exists(spark, target):
+        raise FileExistsError(f"snapshot {target} already exists; snapshots are never overwritten")
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
     counts = {}
     for name, df in tables.items():
