@@ -612,3 +612,63 @@ def delete_reviews(folder):
             del rows[c["review_id"]]
             out[c["seq"]] = (True, None, votes.pop(c["review_id"], 0))
     return out
+
+
+def cart_commands(folder):
+    """Every cart command against one set of cart lines, one at a time."""
+    carts, offer = user_cart(folder), offers(folder)
+    lines = _lines(folder)
+    next_cart = max(c["cart_id"] for c in load(folder, "carts")) + 1
+    out = {}
+    for c in cmds(folder, "add_to_cart", "set_cart_quantity", "save_for_later", "move_to_cart", "remove_from_cart"):
+        a, u, q = c["action"], c["user_id"], c["quantity"]
+        o = offer.get((c["seller_id"], c["product_id"]))
+        cart = carts.get(u)
+        rows = lines.get((cart, c["product_id"], c["seller_id"]), []) if cart is not None else []
+        if a == "add_to_cart":
+            if q is None or q < 1:
+                r = "bad_quantity"
+            elif o is None:
+                r = "no_offer"
+            elif o["quantity"] <= 0:
+                r = "out_of_stock"
+            else:
+                r = None
+                if cart is None:
+                    cart = carts[u] = next_cart
+                    next_cart += 1
+                rows = lines.setdefault((cart, c["product_id"], c["seller_id"]), rows)
+                if not rows:
+                    rows.append({"quantity": 0, "status": "in_cart"})
+                for row in rows:
+                    row["quantity"] = row["quantity"] + q if row["status"] == "in_cart" else q
+                    row["status"] = "in_cart"
+        elif a == "set_cart_quantity":
+            if not any(row["status"] == "in_cart" for row in rows):
+                r = "no_line"
+            elif q is None or q < 1:
+                r = "bad_quantity"
+            elif o is None:
+                r = "no_offer"
+            elif q > o["quantity"]:
+                r = "over_stock"
+            else:
+                r = None
+                for row in rows:
+                    if row["status"] == "in_cart":
+                        row["quantity"] = q
+        elif a in ("save_for_later", "move_to_cart"):
+            if not rows:
+                r = "no_line"
+            elif a == "move_to_cart" and (o is None or o["quantity"] <= 0):
+                r = "out_of_stock"
+            else:
+                r = None
+                for row in rows:
+                    row["status"] = "in_cart" if a == "move_to_cart" else "saved_for_later"
+        else:
+            r = None if rows else "no_line"
+            rows.clear()
+        out[c["seq"]] = (r is None, r)
+    final = sorted((k, row["quantity"], row["status"]) for k, rs in lines.items() for row in rs)
+    return out, final

@@ -154,6 +154,8 @@ def guarded_fold(
             valids = batch["_gf_valid"].tolist()
             oks, afters = [], []
             for k, s, d, v in zip(keys, starts, deltas, valids):
+                # A null key arrives as NaN, which never equals itself.
+                k = None if pd.isna(k) else k
                 if k != current_key:
                     current_key = k
                     value = None if pd.isna(s) else int(s)
