@@ -672,3 +672,36 @@ def cart_commands(folder):
         out[c["seq"]] = (r is None, r)
     final = sorted((k, row["quantity"], row["status"]) for k, rs in lines.items() for row in rs)
     return out, final
+
+
+def account_emails(folder):
+    """Registrations and profile updates against one set of accounts."""
+    email = {a["user_id"]: a["email"] for a in load(folder, "accounts")}
+    nxt = -1
+    out = {}
+    for c in cmds(folder, "register", "update_profile"):
+        fields = any(_blank(c[f]) for f in ("email", "first_name", "last_name", "address"))
+        if c["action"] == "register":
+            if fields:
+                r = "missing_field"
+            elif not EMAIL.match(c["email"]):
+                r = "bad_email"
+            elif c["email"] in email.values():
+                r = "email_taken"
+            else:
+                r = None
+                email[nxt] = c["email"]
+                nxt -= 1
+        else:
+            u = c["user_id"]
+            if u not in email:
+                r = "no_account"
+            elif fields:
+                r = "missing_field"
+            elif any(e == c["email"] for v, e in email.items() if v != u):
+                r = "email_taken"
+            else:
+                r = None
+                email[u] = c["email"]
+        out[c["seq"]] = (r is None, r)
+    return out
