@@ -705,3 +705,74 @@ def account_emails(folder):
                 email[u] = c["email"]
         out[c["seq"]] = (r is None, r)
     return out
+
+
+def review_commands(folder):
+    """New reviews, edits, deletions and votes against one review table."""
+    rows = {r["review_id"]: dict(r) for r in load(folder, "reviews")}
+    products = {p["product_id"] for p in load(folder, "products")}
+    users = {a["user_id"] for a in load(folder, "accounts")}
+    buyers = {o["order_id"]: o["buyer_id"] for o in load(folder, "shop_orders")}
+    bought = {(buyers[i["order_id"]], i["seller_id"]) for i in load(folder, "order_items")
+              if i["status"] == "Fulfilled" and i["order_id"] in buyers}
+    state = {}
+    latest: dict = {}
+    for v in load(folder, "review_votes"):
+        if v["vote_type"] in (1, -1):
+            k, t = (v["user_id"], v["review_id"]), v["voted_at"]
+            rank = (t is not None, t if t is not None else 0, v["vote_type"])
+            if k not in latest or rank > latest[k][0]:
+                latest[k] = (rank, v["vote_type"])
+    state = {k: x[1] for k, x in latest.items()}
+    new_id = -1
+    out = {}
+    for c in cmds(folder, "add_review", "update_review", "delete_review", "vote"):
+        a, u = c["action"], c["user_id"]
+        if a == "add_review":
+            p, s = c["product_id"], c["seller_id"]
+            kind, target = ("product", p) if p is not None else ("seller", s)
+            col = "product_id" if kind == "product" else "seller_id"
+            if (p is None) == (s is None):
+                r = "bad_target"
+            elif c["rating"] is None or not 1 <= c["rating"] <= 5:
+                r = "bad_rating"
+            elif c["text"] is None:
+                r = "missing_comment"
+            elif (kind == "product" and p not in products) or (kind == "seller" and s not in users):
+                r = "no_target"
+            elif any(x["user_id"] == u and x[col] == target for x in rows.values()):
+                r = "already_reviewed"
+            elif kind == "seller" and (u, s) not in bought:
+                r = "not_purchased"
+            else:
+                r = None
+                rows[new_id] = {"user_id": u, "product_id": p, "seller_id": s, "rating": c["rating"]}
+                new_id -= 1
+        elif a == "update_review":
+            row = rows.get(c["review_id"])
+            if row is None or row["user_id"] != u:
+                r = "not_found"
+            elif c["rating"] is not None and not 1 <= c["rating"] <= 5:
+                r = "bad_rating"
+            else:
+                r = None
+        elif a == "delete_review":
+            row = rows.get(c["review_id"])
+            if row is None or row["user_id"] != u:
+                r = "not_found"
+            else:
+                r = None
+                del rows[c["review_id"]]
+        else:
+            v, rid = c["vote_type"], c["review_id"]
+            if v not in (1, -1):
+                r = "bad_vote"
+            elif rid not in rows:
+                r = "no_review"
+            elif rows[rid]["user_id"] == u:
+                r = "own_review"
+            else:
+                r = None
+                state[(u, rid)] = None if state.get((u, rid)) == v else v
+        out[c["seq"]] = (r is None, r)
+    return out
