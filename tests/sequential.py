@@ -707,8 +707,10 @@ def account_emails(folder):
     return out
 
 
-def review_commands(folder):
-    """New reviews, edits, deletions and votes against one review table."""
+def review_commands(folder, with_fulfilment: bool = False):
+    """New reviews, edits, deletions and votes against one review table;
+    with ``with_fulfilment``, fulfilment commands interleave and make
+    purchases count from their seq on."""
     rows = {r["review_id"]: dict(r) for r in load(folder, "reviews")}
     products = {p["product_id"] for p in load(folder, "products")}
     users = {a["user_id"] for a in load(folder, "accounts")}
@@ -726,8 +728,20 @@ def review_commands(folder):
     state = {k: x[1] for k, x in latest.items()}
     new_id = -1
     out = {}
-    for c in cmds(folder, "add_review", "update_review", "delete_review", "vote"):
+    items = [dict(i) for i in load(folder, "order_items")]
+    actions = ["add_review", "update_review", "delete_review", "vote"] + (["fulfill_item"] if with_fulfilment else [])
+    for c in cmds(folder, *actions):
         a, u = c["action"], c["user_id"]
+        if a == "fulfill_item":
+            key = (c["order_id"], c["product_id"], c["seller_id"])
+            rows_f = [i for i in items if (i["order_id"], i["product_id"], i["seller_id"]) == key]
+            if rows_f and c["seller_id"] == u and any(i["status"] == "Unfulfilled" for i in rows_f):
+                for i in rows_f:
+                    if i["status"] == "Unfulfilled":
+                        i["status"] = "Fulfilled"
+                if c["order_id"] in buyers:
+                    bought.add((buyers[c["order_id"]], c["seller_id"]))
+            continue
         if a == "add_review":
             p, s = c["product_id"], c["seller_id"]
             kind, target = ("product", p) if p is not None else ("seller", s)
