@@ -35,7 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that value is used as is.
-    Only when it is unset (local runs and tests) a fresh folder is made.
+    Only a local session without it (local runs and tests) gets a fresh
+    local folder; a cluster session without it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        # Executors cannot read a folder on one machine's local disk.
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for cluster runs")
     folder = tempfile.mkdtemp(prefix="tradepost-ckpt-")
     sc.setCheckpointDir(folder)
     return folder
