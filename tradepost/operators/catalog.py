@@ -281,7 +281,9 @@ def rating_badges(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def product_overview(spark: SparkSession, source, viewer_id: int | None = None) -> DataFrame:
+def product_overview(
+    spark: SparkSession, source, viewer_id: int | None = None, product_id: int | None = None
+) -> DataFrame:
     """For each product, its cheapest in-stock seller's review summary (mean,
     count, star histogram, most helpful review) and whether the viewer has
     received goods from that seller."""
@@ -302,7 +304,8 @@ def product_overview(spark: SparkSession, source, viewer_id: int | None = None)
     )
     from tradepost.functions.columns import round_half_up_ratio
 
-    joined = shop.products.select("product_id").join(best, "product_id", "left").join(stats, "seller_id", "left")
+    products = _eq(shop.products.select("product_id"), "product_id", product_id)
+    joined = products.join(best, "product_id", "left").join(stats, "seller_id", "left")
     if viewer_id is not None:
         bought = verified_pairs(shop).where(F.col("buyer_id") == F.lit(viewer_id)).select("seller_id").withColumn(
             "_bought", F.lit(True)

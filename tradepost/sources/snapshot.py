@@ -132,3 +132,9 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: st
         counts[name] = spark.read.parquet(table_path(staging, name)).count()
     publish(spark, staging, target)
     return counts
+
+
+# Rows per table that a load publishes: every row read is written.
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in SHOP_TABLES
+)
