@@ -199,7 +199,8 @@ class _Finder:
             .join(short.withColumnsRenamed({"id": "b", "signature": "t"}), "b").select("a", "b", "s", "t")
             .mapInArrow(_signatures_agree(self.percent), "a long, b long")
         )
-        named = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Written first: its size is then known, and few ids spare the texts a shuffle.
+        named = self.written(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         sets = self.written(_with_sets(self.docs.join(named, "id", "left_semi"), self.shingle_words))
         return self.written(
             likely.join(sets.withColumnsRenamed({"id": "a", "shingles": "s"}), "a")
