@@ -13,7 +13,7 @@ least ``percent`` of their union.
 4. Links become groups by large-star and small-star steps.
 
 Within a small bucket of a band all pairs are candidates.  In a large one every
-member is compared with one pivot first.  Most such buckets are one group by
+member is compared with a few pivots first.  Most such buckets are one group by
 then; while any holds members outside its largest group, these are compared
 with all members of other groups, so no link is lost and no group is squared.
 """
@@ -37,8 +37,8 @@ PERCENT = 80
 BANDS, ROWS = 40, 6
 #: Buckets of up to so many documents give all their pairs at once.
 SMALL_BUCKET = 8
-#: Pivots of a large bucket in the second comparison; four times as many in each later one.
-PIVOTS = 16
+#: Pivots of a large bucket in the first comparison, and in the second; four times as many in each later one.
+FIRST_PIVOTS, PIVOTS = 4, 16
 
 _SET_BITS = np.uint64(54)
 _SET_MASK = np.uint64((1 << 54) - 1)
@@ -182,13 +182,20 @@ class _Finder:
         return self.spark.read.schema(table.schema).parquet(path)
 
     def buckets(self, classes: DataFrame) -> DataFrame:
-        """key, id, n (documents in the bucket) and pivot (whether it is the bucket's first one) of shared buckets."""
+        """key, id and n (documents in the bucket) of shared buckets."""
         bands = (
             self.sketched.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-            .select("id", F.explode("bands").alias("key")).withColumn("turn", F.xxhash64("id", "key"))
+            .select("id", F.explode("bands").alias("key"))
         )
-        shared = bands.groupBy("key").agg(F.count("*").alias("n"), F.min("turn").alias("least")).where("n > 1")
-        return self.written(bands.join(shared, "key").select("key", "id", "n", (F.col("turn") == F.col("least")).alias("pivot")))
+        shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        return self.written(bands.join(shared, "key").select("key", "id", "n"))
+
+    def first_pivots(self, large: DataFrame) -> DataFrame:
+        """key and id of FIRST_PIVOTS documents of each bucket, as chance has it; one may be drawn twice."""
+        draws = [F.xxhash64("id", "key", F.lit(k)) for k in range(FIRST_PIVOTS)]
+        least = large.groupBy("key").agg(F.array(*[F.min(d) for d in draws]).alias("least"))
+        drawn = F.exists(F.zip_with("least", F.array(*draws), lambda a, b: a == b), lambda same: same)
+        return self.written(large.join(least, "key").where(drawn).select("key", "id"))
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are linked."""
@@ -212,12 +219,11 @@ class _Finder:
         """Each component's links as (node, component)."""
         small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
         pairs = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key").where("a < b")
-        pivots = large.where("pivot").select("key", F.col("id").alias("p"))
-        first = large.join(pivots, "key").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b"))
+        used, limit = self.first_pivots(large), PIVOTS
+        first = large.join(used.withColumnRenamed("id", "p"), "key").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b"))
         stars = components(self.confirmed(pairs.select("a", "b").unionByName(first)))
 
         # What is left of large buckets: members outside the bucket's largest group.
-        used, limit = large.where("pivot").select("key", "id"), PIVOTS
         while True:
             grouped = large.select("key", "id").join(stars.withColumnRenamed("node", "id"), "id", "left").select(
                 "key", "id", F.coalesce("component", "id").alias("group")
