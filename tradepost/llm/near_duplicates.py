@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradepost.llm.connected import components
-from tradepost.llm.shared_files import fresh_folder
+from tradepost.llm.shared_files import fresh_folder, written
 from tradepost.llm.text_bytes import LOWER, VISIBLE, flat, mix, ragged_index, run_hashes, runs, word_hashes, words
 
 SHINGLE_WORDS = 5
@@ -170,16 +170,14 @@ class _Finder:
     """The steps that near_duplicate_groups takes, with the tables they share."""
 
     def __init__(self, docs: DataFrame, sketched: DataFrame, folder: str, shingle_words: int, percent: int):
-        self.spark, self.docs, self.folder = docs.sparkSession, docs, folder
+        self.docs, self.folder = docs, folder
         self.sketched, self.shingle_words, self.percent = sketched, shingle_words, percent
         self.tables = 0
 
     def written(self, table: DataFrame) -> DataFrame:
         """``table`` written to the shared folder and read again."""
         self.tables += 1
-        path = f"{self.folder}/{self.tables}"
-        table.write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        return written(table, f"{self.folder}/{self.tables}")
 
     def buckets(self, classes: DataFrame) -> DataFrame:
         """key, id and n (documents in the bucket) of shared buckets."""

@@ -35,3 +35,9 @@ def new_file(folder: str, suffix: str) -> tuple[str, fs.FileSystem, str]:
 def one_task_each(files: DataFrame, key: str) -> DataFrame:
     """The rows of a file table, dealt out so that about as many tasks read as there are files."""
     return files.repartitionByRange(max(1, files.count()), key)
+
+
+def written(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to ``path`` and read again: made once, its size known, safe from lost executors."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
