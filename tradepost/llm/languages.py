@@ -55,6 +55,11 @@ def _slots(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield ((hashed >> np.uint64(20 * k)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def too_short(texts: pa.Array) -> np.ndarray:
+    """Whether each text is shorter than an n-gram."""
+    return np.diff(flat(texts)[1]) < GRAM
+
+
 class LanguageFilters:
     """The filters of up to 64 languages."""
 
@@ -104,41 +109,36 @@ def learn_languages(docs: DataFrame, labels: DataFrame, texts_per_language: int
     return LanguageFilters({n: rows.filter(pc.equal(rows["label"], n))["text"].combine_chunks() for n in names})
 
 
-def identify_languages(
-    docs: DataFrame, filters: LanguageFilters, id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None
-) -> DataFrame:
-    """``id_column``, the columns in ``keep``, lang_pred and score (0 to 1) of every row's whole text.
+def identify_languages(docs: DataFrame, filters: LanguageFilters, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id_column`` (of any type, a struct of several columns too), lang_pred
+    and score (0 to 1) of every row's whole text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when nothing was learned.  Equal shares give the first language by
-    name, so a text whose n-grams no language knows has score 0.  Repeated rows
-    are judged one by one; other columns do not matter.
+    name, so a text whose n-grams no language knows has score 0; one too short
+    for an n-gram has the score of a guess.  Repeated rows are judged one by
+    one; other columns do not matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    keep = list(keep or [])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.names, UNDETERMINED], object)
         for batch in batches:
-            for first, last in runs(batch.column(0)):
+            for first, last in runs(batch.column(1)):
                 part = batch.slice(first, last - first)
-                letters = pc.fill_null(pc.match_substring_regex(part.column(0), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+                letters = pc.fill_null(pc.match_substring_regex(part.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 best, score = np.full(len(part), len(known.names)), np.zeros(len(part))
                 if known.names:
-                    shares = known.shares(part.column(0))
+                    shares = known.shares(part.column(1))
                     best = np.where(letters, shares.argmax(axis=1), best)
                     score = np.where(letters, shares.max(axis=1), 0.0)
-                columns = [*part.columns[1:], pa.array(names[best], pa.string()), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[1:], "_lang_pred", "_score"])
-
-    # Renamed, so that columns of any name, the text itself too, can be kept.
-    names = [id_column, *keep]
-    rows = docs.select(F.col(text_column).cast("string").alias("_text"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(names)])
-    schema = rows.drop("_text").schema.add("_lang_pred", "string").add("_score", "double")
-    return rows.mapInArrow(identify, schema).select(
-        *[F.col(f"_{i}").alias(c) for i, c in enumerate(names)], F.col("_lang_pred").alias("lang_pred"), F.col("_score").alias("score")
-    )
+                    score[letters & too_short(part.column(1))] = 1 / len(known.names)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    schema = rows.select("id").schema.add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(identify, schema).withColumnRenamed("id", id_column)
 
 
 def language_labels(docs: DataFrame) -> DataFrame:
