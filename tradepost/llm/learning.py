@@ -19,7 +19,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_colum
 
     The rows are chosen by their ids, so texts are read once and move only for
     the chosen rows, whose number bounds the broadcast."""
-    known = labels.where(F.col("label").isNotNull() & F.col(id_column).isNotNull())
-    chosen = top_per_group(known, ["label"], [F.xxhash64(id_column), F.col(id_column)], per_label).select(id_column, "label")
+    known = labels.where(F.col("label").isNotNull() & F.col(id_column).isNotNull()).select(id_column, "label")
+    turn = F.pmod(F.xxhash64(id_column), F.lit(1 << 30))
+    # A share of each label that surely holds enough rows comes first, so that no label's rows all meet in one task.
+    enough = known.groupBy("label").agg((F.lit(1.5 * (1 << 30)) * per_label / F.count("*")).alias("enough"))
+    likely = known.join(enough, "label").where(turn < F.col("enough")).select(id_column, "label")
+    chosen = top_per_group(likely, ["label"], [turn, F.col(id_column)], per_label).select(id_column, "label")
     texts = docs.where(F.col(text_column).isNotNull()).select(id_column, F.col(text_column).alias("text"))
     return texts.join(F.broadcast(chosen), id_column).select("label", "text")

@@ -102,7 +102,7 @@ def judge_quality(docs: DataFrame, rules: dict[str, str] | None = None, text_col
     Null and empty texts have no words and fail.  A rule that gives null is met.
     Rows are judged one by one, repeated ones too; columns of ``docs`` that bear
     the new names are replaced.  Only the rules' order depends on the sample of
-    up to ``sample`` texts; on an empty table it is the given one."""
+    about ``sample`` texts; on an empty table it is the given one."""
     rules = RULES if rules is None else rules
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     columns = [c for c in docs.columns if c not in new]
@@ -113,7 +113,7 @@ def judge_quality(docs: DataFrame, rules: dict[str, str] | None = None, text_col
     def with_counts(rows: DataFrame) -> DataFrame:
         return rows.withColumn("base", base_counts(F.col("text"))).select(*rows.columns, "base.*").withColumn("base_failed", few | repeated)
 
-    chosen = counted.select("text").orderBy(F.xxhash64("text")).limit(sample)
+    chosen = counted.select("text").sample(min(1.0, sample / max(1, counted.count())), seed=1)
     chosen = written(with_counts(chosen).where("not base_failed"), fresh_folder(docs.sparkSession, "quality-sample"))
     conditions = [F.coalesce(F.expr(rules[name]), F.lit(True)) for name in cascade_order(chosen, rules)]
     judged = with_counts(counted)

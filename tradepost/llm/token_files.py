@@ -37,9 +37,9 @@ BLOCK_IDS = 1 << 16
 #: Stands for a null document id in the files.
 NO_ID = -(1 << 63)
 #: Bytes of text encoded at once, ids read at once, and pieces whose ids a Python worker remembers.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 READ_IDS = 4 << 20
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
