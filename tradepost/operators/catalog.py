@@ -8,6 +8,8 @@ review count is never multiplied by the number of offers.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,9 +146,9 @@ def _search_matches(
         base = base.where(contains_like("product_name", query) | contains_like("description", query))
     priced = base.join(in_stock_price(shop), "product_id", "left")
     if min_price is not None:
-        priced = priced.where(F.col("price") >= F.lit(min_price).cast("decimal(12,2)"))
+        priced = priced.where(F.col("price") >= F.lit(Decimal(str(min_price))))
     if max_price is not None:
-        priced = priced.where(F.col("price") <= F.lit(max_price).cast("decimal(12,2)"))
+        priced = priced.where(F.col("price") <= F.lit(Decimal(str(max_price))))
     return priced
 
 

@@ -225,16 +225,16 @@ SELECT seller_id, CAST(pos AS INTEGER) AS position, product_id, product_name, to
 
 
 def count_inventory(
-    spark: SparkSession, source, search_query: str | None = None, category_id: int | None = None
+    spark: SparkSession, source, search_query: str | None = None, category_id: int | None = None, seller_id: int | None = None
 ) -> DataFrame:
-    """Per seller, offers matching a product-name search and category (the
+    """Per seller or for one seller, offers matching a product-name search and category (the
     count shown above a seller's listing page)."""
     shop = open_shop(spark, source)
     products = _eq(shop.products, "category_id", category_id).select("product_id", "product_name")
     if search_query is not None:
         products = products.where(contains_like("product_name", search_query))
     return (
-        shop.inventory.select("seller_id", "product_id")
+        _eq(shop.inventory, "seller_id", seller_id).select("seller_id", "product_id")
         .join(products, "product_id", "left_semi")
         .groupBy("seller_id")
         .agg(F.count(F.lit(1)).alias("offer_count"))

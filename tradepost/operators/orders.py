@@ -102,16 +102,19 @@ def _empty_items() -> Column:
 
 def order_lines(spark: SparkSession, source, order_id: int | None = None, seller_id: int | None = None) -> DataFrame:
     """Order lines with product and seller names and line totals, numbered
-    within their order."""
+    within their order.  A seller's lines keep their places in the whole order."""
     shop = open_shop(spark, source)
-    lines = _eq(_eq(shop.order_items, "order_id", order_id), "seller_id", seller_id)
+    lines = _eq(shop.order_items, "order_id", order_id)
+    if seller_id is not None:
+        lines = lines.join(lines.where(F.col("seller_id") == seller_id).select("order_id").distinct(), "order_id", "left_semi")
     detailed = line_details(shop, lines)
     # An order's lines are few: numbering them is a window per order.
     w = Window.partitionBy("order_id").orderBy(*line_order())
-    return detailed.select(
+    numbered = detailed.select(
         "order_id", F.row_number().over(w).alias("line_no"), "product_id", "product_name", "image", "seller_id",
         "seller_name", "quantity", "price", "line_total", "status", "fulfillment_date",
     )
+    return _eq(numbered, "seller_id", seller_id)
 
 
 def _buyers(shop: Shop) -> DataFrame:
@@ -177,11 +180,13 @@ def seller_orders(
     status: str | None = None,
     limit: int = 10,
     offset: int = 0,
+    order_id: int | None = None,
 ) -> DataFrame:
     """Each seller's orders newest first with only the seller's own lines and
-    a per-seller fulfilment status; the order total stays the whole order's."""
+    a per-seller fulfilment status; the order total stays the whole order's.
+    With ``order_id``, that order alone as each of its sellers sees it."""
     shop = open_shop(spark, source)
-    per = seller_order_status(shop, seller_id)
+    per = _eq(seller_order_status(shop, seller_id), "order_id", order_id)
     if status is not None:
         per = per.where(F.col("seller_status") == F.lit(status))
     headers = shop.shop_orders.select("order_id", "buyer_id", "order_date", "total_amount")
@@ -441,10 +446,10 @@ HAVING NOT BOOL_OR(status = 'Unfulfilled')
 """
 
 
-def count_buyer_orders(spark: SparkSession, source, status: str | None = None) -> DataFrame:
-    """Orders per buyer, optionally only those whose header status is ``status``."""
+def count_buyer_orders(spark: SparkSession, source, status: str | None = None, buyer_id: int | None = None) -> DataFrame:
+    """Orders per buyer, optionally of one buyer and only those whose header status is ``status``."""
     shop = open_shop(spark, source)
-    orders = _eq(shop.shop_orders, "order_status", status)
+    orders = _eq(_eq(shop.shop_orders, "order_status", status), "buyer_id", buyer_id)
     return orders.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("order_count"))
 
 

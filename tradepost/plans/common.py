@@ -119,10 +119,12 @@ def guarded_fold(
     valid: str,
     scale: int = 1,
     floor: int = 0,
+    refuse_increases: bool = True,
 ) -> DataFrame:
     """Apply signed changes per key in seq order, refusing any change that
     would take the value below ``floor``; a refusal changes nothing and later
-    commands carry on.
+    commands carry on.  Without ``refuse_increases``, a change that adds to a
+    value still below the floor is applied.
 
     ``df`` holds one row per command with ``key``, ``seq``, the key's stored
     value ``start`` (null when the key does not exist: such commands keep a
@@ -161,7 +163,7 @@ def guarded_fold(
                     value = None if pd.isna(s) else int(s)
                 ok = False
                 if value is not None and v is True and not pd.isna(d):
-                    if value + int(d) >= floor * scale:
+                    if value + int(d) >= floor * scale or (d >= 0 and not refuse_increases):
                         value += int(d)
                         ok = True
                 oks.append(ok)
@@ -171,7 +173,9 @@ def guarded_fold(
             yield batch
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = work.repartition(n, key).sortWithinPartitions(key, "seq").mapInPandas(fold, out_schema)
+    # Commands whose key has no stored value need no fold; they spread over all tasks.
+    spread = F.when(F.col("_gf_start").isNull(), F.col("seq"))
+    folded = work.repartition(n, F.col(key), spread).sortWithinPartitions(key, "seq").mapInPandas(fold, out_schema)
     return folded.select(
         *cols,
         F.col("_gf_ok").alias("fold_ok"),

@@ -131,13 +131,13 @@ def product_documents(spark: SparkSession, source) -> DataFrame:
 
 def export_product_documents(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Write one JSON record per product (money as numbers with two decimals,
-    times as text) and return the documents as a DataFrame."""
+    times as text, absent values as null) and return the documents as a DataFrame."""
     from tradepost.session import scratch_path
     from tradepost.sources.snapshot import new_run_folder
 
     docs = product_documents(spark, source)
     out = target or new_run_folder(spark, scratch_path(spark, "product_documents"))
-    docs.write.mode("errorifexists").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(out)
+    docs.write.mode("errorifexists").option("ignoreNullFields", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(out)
     return spark.read.schema(docs.schema).json(out)
 
 

@@ -10,9 +10,11 @@ behind and simply runs again from the start.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from tradepost.sources.tables import SCHEMAS, SHOP_TABLES, table_path
 
@@ -64,10 +66,21 @@ def publish(spark: SparkSession, staging: str, final: str) -> None:
         raise OSError(f"could not publish {staging} as {final}")
 
 
+def _unchanged(raw: DataFrame, name: str, kind: DataType) -> Column:
+    """The column as ``kind``.  A cast that would round or cut a number fails."""
+    value = F.col(name).cast(kind)
+    given = raw.schema[name].dataType
+    if given == kind or not isinstance(given, NumericType) or not isinstance(kind, NumericType):
+        return value
+    lost = F.raise_error(F.concat(F.lit(f"{name} cannot hold "), F.col(name).cast("string"))).cast(kind)
+    same = value.cast(given) == F.col(name)
+    return F.when(F.col(name).isNull() | same, value).otherwise(lost)
+
+
 def read_raw(spark: SparkSession, folder: str, table: str, load_time) -> DataFrame:
     """Read one raw export by its fixed schema.  Present columns are cast to
-    their documented types (a value that does not fit fails the read under
-    ANSI casts); absent columns take the shop's defaults."""
+    their documented types, and a value that the type cannot hold unchanged
+    fails the read; absent columns take the shop's defaults."""
     from tradepost.functions.columns import ts_ntz
 
     raw = spark.read.parquet(table_path(folder, table))
@@ -75,7 +88,7 @@ def read_raw(spark: SparkSession, folder: str, table: str, load_time) -> DataFra
     cols = []
     for field in SCHEMAS[table].fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(_unchanged(raw, field.name, field.dataType).alias(field.name))
         elif (table, field.name) in COLUMN_DEFAULTS:
             cols.append(F.lit(COLUMN_DEFAULTS[(table, field.name)]).cast(field.dataType).alias(field.name))
         elif field.dataType.typeName() == "timestamp_ntz" and (table, field.name) not in STAYS_NULL:
@@ -96,16 +109,18 @@ def load_snapshot(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    load_time: str = "2025-01-01 00:00:00",
+    load_time: str | None = None,
 ) -> DataFrame:
     """Load the ten raw tables by their fixed schemas, give order lines and
     votes their ids, and publish all ten together as one new snapshot.
 
     ``target`` is the snapshot folder to create; by default a new folder under
-    the session's checkpoint folder.  Returns (table_name, row_count).
+    the session's checkpoint folder.  Absent times become ``load_time``, by
+    default the time (UTC) at which this load starts.  Returns (table_name, row_count).
     """
     from tradepost.session import scratch_path
 
+    load_time = load_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     final = target or new_run_folder(spark, scratch_path(spark, "snapshots"))
     if path_exists(spark, final):
         raise FileExistsError(f"snapshot {final} already exists; snapshots are never overwritten")

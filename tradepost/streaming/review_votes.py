@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tradepost.operators.reviews import stored_votes
 from tradepost.plans.reviews import judge_votes, vote_states
+from tradepost.sources.snapshot import path_exists
 from tradepost.streaming import read_table_stream
 from tradepost.sources.tables import SCHEMAS, Shop, open_shop, table_path
 
@@ -34,10 +35,9 @@ def _apply_batch(shop: Shop, state: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         log_path = f"{state}/log"
-        try:
+        earlier = None
+        if path_exists(spark, log_path):
             earlier = spark.read.parquet(log_path).where(F.col("batch_id") < batch_id).select("seq")
-        except Exception:
-            earlier = None
         cmds = batch.where(F.col("action") == "vote").dropDuplicates(["seq"]).select(
             "seq", "ts", "user_id", "review_id", "vote_type"
         )
