@@ -25,9 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepost.functions.ranking import top_per_group
 from tradepost.llm.connected import components
 from tradepost.llm.shared_files import fresh_folder, written
 from tradepost.llm.text_bytes import LOWER, VISIBLE, flat, mix, ragged_index, run_hashes, runs, word_hashes, words
@@ -38,7 +39,7 @@ BANDS, ROWS = 40, 6
 #: Buckets of up to so many documents give all their pairs at once.
 SMALL_BUCKET = 8
 #: Pivots of a large bucket in the first comparison, and in the second; four times as many in each later one.
-FIRST_PIVOTS, PIVOTS = 4, 16
+FIRST_PIVOTS, PIVOTS = 2, 16
 
 _SET_BITS = np.uint64(54)
 _SET_MASK = np.uint64((1 << 54) - 1)
@@ -188,12 +189,12 @@ class _Finder:
         shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         return self.written(bands.join(shared, "key").select("key", "id", "n"))
 
-    def first_pivots(self, large: DataFrame) -> DataFrame:
-        """key and id of FIRST_PIVOTS documents of each bucket, as chance has it; one may be drawn twice."""
-        draws = [F.xxhash64("id", "key", F.lit(k)) for k in range(FIRST_PIVOTS)]
-        least = large.groupBy("key").agg(F.array(*[F.min(d) for d in draws]).alias("least"))
-        drawn = F.exists(F.zip_with("least", F.array(*draws), lambda a, b: a == b), lambda same: same)
-        return self.written(large.join(least, "key").where(drawn).select("key", "id"))
+    def weighed(self, large: DataFrame) -> DataFrame:
+        """``large`` with weight: how many documents each one meets in all its
+        buckets.  A text that others were copied from is closer to each of them
+        than they are to each other, so it weighs most and makes the best pivot."""
+        weights = large.groupBy("id").agg(F.sum("n").alias("weight"))
+        return self.written(large.join(weights, "id").select("key", "id", "weight"))
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are linked."""
@@ -217,22 +218,23 @@ class _Finder:
         """Each component's links as (node, component)."""
         small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
         pairs = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key").where("a < b")
-        used, limit = self.first_pivots(large), PIVOTS
+        large = self.weighed(large)
+        heaviest = [F.col("weight").desc(), F.col("id")]
+        used, limit = self.written(top_per_group(large, ["key"], heaviest, FIRST_PIVOTS, "turn").select("key", "id")), PIVOTS
         first = large.join(used.withColumnRenamed("id", "p"), "key").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b"))
         stars = components(self.confirmed(pairs.select("a", "b").unionByName(first)))
 
         # What is left of large buckets: members outside the bucket's largest group.
         while True:
-            grouped = large.select("key", "id").join(stars.withColumnRenamed("node", "id"), "id", "left").select(
-                "key", "id", F.coalesce("component", "id").alias("group")
+            grouped = large.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+                "key", "id", "weight", F.coalesce("component", "id").alias("group")
             )
             split = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
             grouped = self.written(grouped.join(split, "key", "left_semi"))
             sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
             largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top")).select("key", "top.group")
             outside = grouped.join(largest, ["key", "group"], "left_anti").join(used, ["key", "id"], "left_anti")
-            turn = Window.partitionBy("key").orderBy(F.xxhash64("id", "key"), "id")
-            chosen = self.written(outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= limit))
+            chosen = self.written(top_per_group(outside, ["key"], heaviest, limit, "turn"))
             if chosen.isEmpty():
                 return stars
             chosen = chosen.select("key", F.col("id").alias("p"), F.col("group").alias("g"))
