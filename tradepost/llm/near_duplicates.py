@@ -39,7 +39,7 @@ BANDS, ROWS = 40, 6
 #: Buckets of up to so many documents give all their pairs at once.
 SMALL_BUCKET = 8
 #: Pivots of a large bucket in the first comparison, and in the second; four times as many in each later one.
-FIRST_PIVOTS, PIVOTS = 2, 16
+FIRST_PIVOTS, PIVOTS = 2, 1
 
 _SET_BITS = np.uint64(54)
 _SET_MASK = np.uint64((1 << 54) - 1)
