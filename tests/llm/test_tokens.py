@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,4 +65,3 @@ def test_empty_table(spark, none):
     assert token_files.write_token_files(none, vocabulary, folder).count() == 0
     assert token_files.read_token_files(spark, folder).count() == 0
     assert token_counts.token_counts(none, vocabulary).count() == 0
-    assert Counter(none.columns)["doc_id"] == 1

@@ -72,7 +72,6 @@ class ToxicityModel:
         self.fronts = [front, prose[SHARED_BYTES : SHARED_BYTES + len(front)]]
         features = np.array([self.features(t) for t in toxic[half[0] :] + ordinary[half[1] :]])
         truth = np.repeat([1.0, 0.0], [len(toxic) - half[0], len(ordinary) - half[1]])
-        # The sample takes as many texts of either class as it can; weights restore how frequent toxic ones are.
         self.mean, self.spread = features.mean(axis=0), features.std(axis=0) + 1e-9
         self.weights = self._calibrate((features - self.mean) / self.spread, truth)
 
@@ -121,6 +120,7 @@ class ToxicityModel:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
     """A model learned from up to ``texts_per_label`` texts of label 1 and of label 0.
+    A score of 0.5 is even odds in that sample, where toxic texts are more frequent than in the table.
     ``labels``: doc_id and label of the rows that may be learned from."""
     rows = labelled_sample(docs, labels.where("label in (0, 1)"), texts_per_label).collect()
     rows.sort(key=lambda r: hash_order(r.text))
