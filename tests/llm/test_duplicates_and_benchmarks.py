@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -49,6 +50,22 @@ def test_chain_in_a_large_group(spark):
     assert found_groups(spark.createDataFrame(list(chain.items()), "doc_id long, text string"), 5) == groups_by_brute_force(chain, 5)
 
 
+def test_near_misses_of_a_large_group(spark):
+    """Copies of one text with few to many words changed; some changes are shared by two copies, some by many, some only cut words out."""
+    words, draw, copies = prose("xx", 220, 2).split(), random.Random(5), {}
+    for k in range(0, 240, 2):
+        copy = list(words)
+        for at in draw.sample(range(220), k % 11):
+            copy[at] = f"own{k}" if k % 3 else f"common{at}"
+        copies[k] = " ".join(copy[: 220 - k % 37])
+        copy[draw.randrange(220)] = "other"
+        copies[k + 1] = " ".join(copy)
+    rows = [*copies.items(), *list(copies.items())[:40]]
+    expected = groups_by_brute_force(copies, 4)
+    assert len({group for _, group in expected.values()}) > 5
+    assert found_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4) == expected
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(50, 90)] + [(3, 3), (None, 4), (51, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

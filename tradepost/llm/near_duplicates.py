@@ -13,9 +13,13 @@ least ``percent`` of their union.
 4. Links become groups by large-star and small-star steps.
 
 Within a small bucket of a band all pairs are candidates.  In a large one every
-member is compared with a few pivots first.  Most such buckets are one group by
-then; while any holds members outside its largest group, these are compared
-with all members of other groups, so no link is lost and no group is squared.
+member is compared with two pivots first, and most such buckets are one group by
+then.  Where members stay outside the bucket's largest group, two texts can
+only be linked in one of two ways: they share a shingle that at most three
+members have, which names the pair at once, or the shingles that more members
+have suffice for the overlap.  A text with many words of its own fails that by
+its counts alone, so near misses are not compared with the whole group, and no
+link is lost.
 """
 
 from __future__ import annotations
@@ -38,8 +42,8 @@ PERCENT = 80
 BANDS, ROWS = 40, 6
 #: Buckets of up to so many documents give all their pairs at once.
 SMALL_BUCKET = 8
-#: Pivots of a large bucket in the first comparison, and in the second; four times as many in each later one.
-FIRST_PIVOTS, PIVOTS = 2, 16
+#: Members of a large bucket that all others are compared with.
+PIVOTS = 2
 
 _SET_BITS = np.uint64(54)
 _SET_MASK = np.uint64((1 << 54) - 1)
@@ -131,6 +135,19 @@ def _with_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(make, "id long, shingles binary")
 
 
+def _shingle_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """id and shingle, one row for each distinct shingle of each row's text."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in runs(batch.column(1)):
+                sets, starts = shingle_sets(batch.column(1).slice(first, last - first), shingle_words)
+                ids = batch.column(0).slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), np.diff(starts))))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sets.view(np.int64))], ["id", "shingle"])
+
+    return docs.mapInArrow(make, "id long, shingle long")
+
+
 def _signatures_agree(percent: int):
     """Keeps pairs whose signatures agree as often as linked pairs do, less five standard deviations."""
     chance = percent / 100 + (1 - percent / 100) / 256
@@ -220,29 +237,53 @@ class _Finder:
         pairs = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key").where("a < b")
         large = self.weighed(large)
         heaviest = [F.col("weight").desc(), F.col("id")]
-        used, limit = self.written(top_per_group(large, ["key"], heaviest, FIRST_PIVOTS, "turn").select("key", "id")), PIVOTS
-        first = large.join(used.withColumnRenamed("id", "p"), "key").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b"))
+        pivots = self.written(top_per_group(large, ["key"], heaviest, PIVOTS, "turn").select("key", F.col("id").alias("p")))
+        first = large.join(pivots, "key").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b"))
         stars = components(self.confirmed(pairs.select("a", "b").unionByName(first)))
 
-        # What is left of large buckets: members outside the bucket's largest group.
-        while True:
-            grouped = large.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
-                "key", "id", "weight", F.coalesce("component", "id").alias("group")
-            )
-            split = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
-            grouped = self.written(grouped.join(split, "key", "left_semi"))
-            sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
-            largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top")).select("key", "top.group")
-            outside = grouped.join(largest, ["key", "group"], "left_anti").join(used, ["key", "id"], "left_anti")
-            chosen = self.written(top_per_group(outside, ["key"], heaviest, limit, "turn"))
-            if chosen.isEmpty():
-                return stars
-            chosen = chosen.select("key", F.col("id").alias("p"), F.col("group").alias("g"))
-            pairs = grouped.join(chosen, "key").where(F.col("group") != F.col("g"))
-            found = self.confirmed(pairs.select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")))
-            known = stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            stars = components(found.unionByName(known))
-            used, limit = used.unionByName(chosen.select("key", F.col("p").alias("id"))), 4 * limit
+        grouped = large.join(stars.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+        split = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
+        grouped = self.written(grouped.join(split, "key", "left_semi"))
+        if grouped.isEmpty():
+            return stars
+        found = self.confirmed(self.pairs_across_groups(grouped))
+        return components(found.unionByName(stars.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    def pairs_across_groups(self, grouped: DataFrame) -> DataFrame:
+        """Pairs (a, b) that may be linked, of members (key, id, group) of the same bucket but different groups."""
+        ids = self.written(grouped.select("id").distinct())
+        shingles = _shingle_rows(self.docs.join(ids, "id", "left_semi"), self.shingle_words)
+        # Of up to three holders, the one between the smallest and the largest id is what the other two leave of the xor.
+        between = F.when(F.col("n") == 3, F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))).otherwise(F.col("low"))
+        rare = self.written(
+            shingles.groupBy("shingle")
+            .agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor("id").alias("all"))
+            .where("n <= 3").select(F.array_distinct(F.array("low", between, "high")).alias("holders"))
+        )
+        shared = rare.where(F.size("holders") > 1).select("holders", F.explode("holders").alias("a"))
+        shared = shared.select("a", F.explode("holders").alias("b")).where("a < b").distinct()
+
+        # Without such a shingle, two texts have no more in common than either has of the others.
+        own = rare.select(F.explode("holders").alias("id")).groupBy("id").agg(F.count("*").alias("own"))
+        sizes = self.sketched.select("id", F.col("n_shingles").alias("size")).join(ids, "id", "left_semi").distinct()
+        sizes = sizes.join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+        keys = grouped.groupBy("id").agg(F.collect_set("key").alias("keys"))
+        able = self.written(sizes.where(100 * F.col("common") >= self.percent * F.col("size")).join(keys, "id"))
+
+        counts = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
+        largest = counts.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top")).select("key", "top.group")
+        outside = self.written(grouped.join(largest, ["key", "group"], "left_anti").join(able, "id"))
+        members = grouped.join(outside.select("key").distinct(), "key", "left_semi").join(able, "id")
+        one, other = outside.alias("one"), members.alias("other")
+        least = self.percent * (F.col("one.size") + F.col("other.size"))
+        pairs = one.join(
+            other,
+            (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
+            & ((100 + self.percent) * F.least("one.common", "other.common") >= least)
+            # Texts that meet in many buckets are named in one of them.
+            & (F.array_min(F.array_intersect("one.keys", "other.keys")) == F.col("one.key")),
+        )
+        return shared.unionByName(pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")))
 
 
 def near_duplicate_groups(
