@@ -15,9 +15,9 @@ least ``percent`` of their union.
 Within a small bucket of a band all pairs are candidates.  In a large one every
 member is compared with two pivots first, and most such buckets are one group by
 then.  Where members stay outside the bucket's largest group, two texts can
-only be linked in one of two ways: they share a shingle that at most three
-members have, which names the pair at once, or the shingles that more members
-have suffice for the overlap.  A text with many words of its own fails that by
+only be linked in one of two ways: they share a shingle that few members have,
+which names the pair at once, or the shingles that more members have suffice
+for the overlap.  A text with many words of its own fails that by
 its counts alone, so near misses are not compared with the whole group, and no
 link is lost.
 """
@@ -44,6 +44,8 @@ BANDS, ROWS = 40, 6
 SMALL_BUCKET = 8
 #: Members of a large bucket that all others are compared with.
 PIVOTS = 2
+#: A shingle is rare if, with its holders dealt over so many slots by their ids, no slot has more than three.
+SLOTS = 8
 
 _SET_BITS = np.uint64(54)
 _SET_MASK = np.uint64((1 << 54) - 1)
@@ -253,12 +255,15 @@ class _Finder:
         """Pairs (a, b) that may be linked, of members (key, id, group) of the same bucket but different groups."""
         ids = self.written(grouped.select("id").distinct())
         shingles = _shingle_rows(self.docs.join(ids, "id", "left_semi"), self.shingle_words)
-        # Of up to three holders, the one between the smallest and the largest id is what the other two leave of the xor.
+        # Counts and extremes are combined before the shuffle, so a shingle that all members have costs little.
+        # Of three holders, the one between the smallest and the largest id is what these two leave of the xor.
         between = F.when(F.col("n") == 3, F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))).otherwise(F.col("low"))
         rare = self.written(
-            shingles.groupBy("shingle")
+            shingles.groupBy("shingle", F.pmod(F.hash("id"), F.lit(SLOTS)).alias("slot"))
             .agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor("id").alias("all"))
-            .where("n <= 3").select(F.array_distinct(F.array("low", between, "high")).alias("holders"))
+            .groupBy("shingle")
+            .agg(F.max("n").alias("most"), F.flatten(F.collect_list(F.array_distinct(F.array("low", between, "high")))).alias("holders"))
+            .where("most <= 3").select("holders")
         )
         shared = rare.where(F.size("holders") > 1).select("holders", F.explode("holders").alias("a"))
         shared = shared.select("a", F.explode("holders").alias("b")).where("a < b").distinct()
