@@ -90,11 +90,3 @@ def int_div(a: Column, b: "Column | int") -> Column:
 def ceil_div(a: Column, b: int) -> Column:
     """ceil(a / b) for positive integers, as an int."""
     return int_div(a + (b - 1), b).cast("int")
-
-
-def order_key(col: "str | Column", descending: bool = False, nulls_last_asc: bool = True) -> Column:
-    """Sort key with the shop's NULL placement: last ascending, first descending."""
-    col = F.col(col) if isinstance(col, str) else col
-    if descending:
-        return col.desc_nulls_first() if nulls_last_asc else col.desc_nulls_last()
-    return col.asc_nulls_last() if nulls_last_asc else col.asc_nulls_first()

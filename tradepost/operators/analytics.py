@@ -85,23 +85,17 @@ def sales_by_category_approx(
     as_of=SNAPSHOT_TIME,
     days: int = 30,
     seller_id: int | None = None,
-    relative_sd: float = 0.01,
 ) -> DataFrame:
     """As ``sales_by_category`` with a HyperLogLog++ estimate of distinct
     orders, which needs no per-order state: one sketch per group is merged
     map-side, so very long histories cost no extra shuffle of order ids."""
     shop = open_shop(spark, source)
     lines = recent_lines(shop, as_of, days, seller_id)
-    per_product = lines.groupBy("seller_id", "product_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum("sales").alias("sales"),
-        F.hll_sketch_agg("order_id", 14).alias("orders_sketch"),
-    )
-    joined = per_product.join(_catalog_dims(shop), "product_id", "inner")
+    joined = lines.join(_catalog_dims(shop), "product_id", "inner")
     return joined.groupBy("seller_id", "category_name").agg(
         F.sum("quantity").cast("long").alias("sold_quantity"),
         F.sum("sales").alias("total_sales"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders_sketch")).alias("order_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", 14)).alias("order_count"),
     )
 
 
