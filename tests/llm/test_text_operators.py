@@ -84,6 +84,11 @@ def test_licenses(spark, docs, texts):
         "the Apache License, Version 2.0": ([(1, "apache")], {"Apache-2.0"}),
         "CC BY-NC-SA 4.0": ([], {"CC-BY-NC-SA-4.0"}),
         "summit licenses, permitted": ([], set()),
+        "Dedicated to the public\ndomain": ([], {"Public-Domain"}),
+        "All rights\nreserved": ([], {"Proprietary"}),
+        "CC_BY 4.0": ([], {"CC-BY-4.0"}),
+        "MIT No Attribution": ([], {"MIT-0"}),
+        "Free Public License": ([], {"0BSD"}),
         "": ([], set()),
     }
     frame = spark.createDataFrame([(k, t, "x") for k, t in enumerate(cases)] + [(99, None, "x")], "doc_id long, text string, licenses string")
@@ -102,3 +107,25 @@ def test_every_license_rule_is_reachable():
     for label, priority, word, rule in license_scan.license_rules():
         assert priority in (1, 2, 3)
         assert word in rule.replace("(", "").replace(")?", "").replace("?", "") or word in rule, (label, rule)
+
+
+def branches(rule: str) -> set[str]:
+    """The texts that a rule matches, with every choice made in every way."""
+    choice = re.search(r"\(([^()]*)\)(\*\?|\?)?|\[(\w+)\]()|([\w ])(\?)", rule)
+    if not choice:
+        return {rule.replace(r"\S+", "word")}
+    group, optional, letters, _, letter, _ = choice.groups()
+    ways = group.split("|") if group is not None else list(letters or letter)
+    ways += [""] if optional or letter else []
+    return set().union(*(branches(rule[: choice.start()] + way + rule[choice.end() :]) for way in ways))
+
+
+def test_every_branch_of_every_license_rule_is_tried(spark):
+    """However its words are parted, and with no other licence word near it."""
+    texts = set()
+    for label, _, word, rule in license_scan.license_rules():
+        for text in branches(rule):
+            assert word in text, (label, text)
+            texts |= {text, text.replace(" ", "\n"), text.replace(" ", "_").upper()}
+    frame = spark.createDataFrame([(t,) for t in sorted(texts)], "text string")
+    assert [r.text for r in license_scan.scan_licenses(frame).where("size(licenses) = 0").collect()] == []

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: No signature matches a text without any of these, whatever their case.
+#: No signature matches a text without any of these or of STEM_PAIRS, whatever their case.
+#: They are sought before marks and line breaks become spaces, so each lies within one word.
 STEMS = (
-    "licen", "copyright", "permission", "redistribut", "gpl", "gfdl", "mpl", "epl", "cddl", "eupl", "cecill", "cc0", "cc by", "cc-by", "bsd", "ms-pl",
-    "wtfpl", "odbl", "rail", "beer", "apache", "commons", "public domain", "publicdomain", "warranties", "misrepresented", "endorse", "advertising",
-    " evil", "terms as perl", "rights reserved", "proprietary", "prohibited", "agreement", "commercial", "source code",
+    "licen", "copyright", "permission", "redistribut", "gpl", "gfdl", "mpl", "epl", "cddl", "eupl", "cecill", "cc0", "bsd",
+    "wtfpl", "odbl", "rail", "beer", "apache", "commons", "domain", "warranties", "misrepresented", "endorse", "advertising",
+    "evil", "reserved", "proprietary", "prohibited", "agreement", "commercial", "attribution",
 )
+#: Neighbouring words that are too common, or too short, to be sought alone.
+STEM_PAIRS = (("cc", "by"), ("ms", "pl"), ("as", "perl"))
 #: Words are runs of letters a-z and A-Z, digits and all characters beyond ASCII; marks are everything else.
 WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 MARKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -118,7 +121,8 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     rules = F.filter(_rules(), lambda r: F.col("_plain").contains(r["word"]))
     found = F.flatten(F.transform(rules, lambda r: _places(F.col("_plain"), r)))
     no_phrases, no_licenses = F.array().cast("array<struct<word:int,label:string>>"), F.array().cast("array<struct<first:int,last:int,label:string,priority:int>>")
-    likely = reduce(or_, [F.col("_lower").contains(stem) for stem in STEMS])
+    pairs = F.col("_lower").rlike("|".join(MARKS.join(pair) for pair in STEM_PAIRS))
+    likely = reduce(or_, [*[F.col("_lower").contains(stem) for stem in STEMS], pairs])
     plain_text = docs.withColumn("_lower", F.lower(text)).withColumn("_plain", F.when(likely, plain)).drop("_lower")
     return plain_text.withColumns({
         "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
