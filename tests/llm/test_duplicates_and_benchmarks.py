@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tradepost.llm import benchmark_overlap, near_duplicates
 from tradepost.llm.connected import components
@@ -98,6 +99,29 @@ def test_benchmark_passages(spark, docs, texts, table_bytes, monkeypatch):
         assert (row.n_words, row.n_hit, row["items"]) == (len(codes), len(hit), sorted(names))
 
 
+def test_one_part_of_a_large_benchmark_is_held_at_a_time(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(benchmark_overlap, "TABLE_TEXT_BYTES", 300)
+    held, most = set(), []
+    share, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def shared(context, value):
+        made = share(context, value)
+        held.add(id(made))
+        most.append(len(held))
+        return made
+
+    def destroyed(made, blocking=False):
+        held.remove(id(made))
+        destroy(made, blocking)
+
+    monkeypatch.setattr(SparkContext, "broadcast", shared)
+    monkeypatch.setattr(Broadcast, "destroy", destroyed)
+    items = spark.createDataFrame([(k, texts[k]) for k in range(1, 9)], "item_id long, text string")
+    found = benchmark_overlap.benchmark_overlap(docs, items).where("n_hit > 0").collect()
+    assert {r.doc_id for r in found} >= set(range(1, 9))
+    assert len(most) > 2 and max(most) == 1
+
+
 def test_empty_tables(spark, docs, none):
     items = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0

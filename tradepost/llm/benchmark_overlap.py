@@ -17,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tradepost.llm.shared_files import fresh_folder, written
 from tradepost.llm.text_bytes import LOWER, WORD, flat, mix, ragged_index, run_hashes, runs, word_hashes, words
 
 WINDOW = 10
@@ -27,6 +29,8 @@ STRETCH = 256
 #: Bytes of benchmark text whose tables a task holds at once (about 100 MB of
 #: tables); a larger benchmark is sought in as many passes as it takes.
 TABLE_TEXT_BYTES = 8 << 20
+#: What one pass finds in each text; marks has a bit per word.
+_FOUND = "n_words long, n_hit long, marks binary, items array<string>"
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,13 +108,12 @@ def window_tables(texts: pa.Array, window: int) -> list[WindowTables]:
     return tables
 
 
-def _benchmark_parts(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[pa.Table]:
-    """The items' ids and texts in parts of about TABLE_TEXT_BYTES; at least one part."""
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("string").alias("text"))
+def _benchmark_parts(benchmark: DataFrame, item_column: str, text_column: str) -> list[DataFrame]:
+    """The items' ids and texts, each pair once, in parts of about TABLE_TEXT_BYTES; at least one part."""
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("string").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // TABLE_TEXT_BYTES) or 1
-    for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) for part in range(parts)]
 
 
 def benchmark_overlap(
@@ -127,26 +130,36 @@ def benchmark_overlap(
     Null and empty texts have no words and no hits; items without words or
     without an id are not sought.  Repeated documents are searched one by one,
     repeated items count once, and an empty benchmark hits nothing.  Other
-    columns do not matter.  The benchmark's tables are sent to the tasks in
-    parts of bounded size, one pass over the texts each.
+    columns do not matter.  A large benchmark is sought in parts of bounded size,
+    one pass over the texts each; the driver and each task hold one part at a time.
     """
     spark = docs.sparkSession
-    rows = docs.select(
-        F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
-        F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
-        F.lit(None).cast("binary").alias("marks"), F.array().cast("array<string>").alias("items"),
-    )
-    schema = rows.schema
-    parts = list(_benchmark_parts(benchmark.where(F.col(item_column).isNotNull()), item_column, text_column))
-    for k, part in enumerate(parts):
-        rows = rows.mapInArrow(_search(spark.sparkContext.broadcast(part), window, last=k == len(parts) - 1), schema)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    unmarked = F.lit(None).cast("array<binary>").alias("marks"), F.lit(None).cast("array<string>").alias("items")
+    *others, last = _benchmark_parts(benchmark.where(F.col(item_column).isNotNull()), item_column, text_column)
+    if others:
+        folder = fresh_folder(spark, "benchmark-overlap")
+        # Written once, so that a row has the same number in every pass.
+        rows = written(rows.withColumn("row", F.monotonically_increasing_id()), f"{folder}/texts")
+        for k, part in enumerate(others):
+            shared = spark.sparkContext.broadcast(part.toArrow())
+            found = rows.select("row", "text", *unmarked).mapInArrow(_search(shared, window, last=False), f"row long, {_FOUND}")
+            found.where("n_hit > 0").select("row", "marks", "items").write.parquet(f"{folder}/hits/part={k}")
+            shared.destroy()
+        hits = spark.read.schema("row long, marks binary, items array<string>").parquet(f"{folder}/hits")
+        hits = hits.groupBy("row").agg(F.collect_list("marks").alias("marks"), F.flatten(F.collect_list("items")).alias("items"))
+        rows = rows.join(hits, "row", "left").select("id", "text", "marks", "items")
+    else:
+        rows = rows.select("id", "text", *unmarked)
+    schema = StructType([*rows.select("id").schema, *StructType.fromDDL(_FOUND)])
+    rows = rows.mapInArrow(_search(spark.sparkContext.broadcast(last.toArrow()), window, last=True), schema)
     return rows.select(
         F.col("id").alias(id_column), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items")
     )
 
 
 def _search(shared, window: int, last: bool):
-    """One pass: marks the words that this part's test strings hit, beside those marked before."""
+    """One pass: marks the words that this part's test strings hit, beside those that other passes marked."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = shared.value
@@ -166,21 +179,21 @@ def _search(shared, window: int, last: bool):
             np.add.at(edges, ends + 1, -1)
             pairs.append(np.column_stack([np.searchsorted(starts, ends, side="right") - 1, items]))
         hit = np.cumsum(edges[:-1]) > 0
-        for i, before in enumerate(batch.column(4).to_pylist()):
-            if before is not None:
-                size = starts[i + 1] - starts[i]
+        for i, others in enumerate(batch.column(2).to_pylist()):
+            size = starts[i + 1] - starts[i]
+            for before in others or ():
                 hit[starts[i] : starts[i + 1]] |= np.unpackbits(np.frombuffer(before, np.uint8), count=size).astype(bool)
-        found = batch.column(5).to_pylist()
+        found = [items or [] for items in batch.column(3).to_pylist()]
         for doc, item in np.unique(np.concatenate(pairs), axis=0).tolist():
             found[doc].append(names[item])
         total = np.append(0, np.cumsum(hit))
         marks = [None] * len(found) if last else [np.packbits(hit[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
         return pa.RecordBatch.from_arrays(
             [
-                batch.column(0), pa.nulls(len(found), pa.string()) if last else batch.column(1), pa.array(np.diff(starts)),
-                pa.array(total[starts[1:]] - total[starts[:-1]]), pa.array(marks, pa.binary()), pa.array(found, pa.list_(pa.string())),
+                batch.column(0), pa.array(np.diff(starts)), pa.array(total[starts[1:]] - total[starts[:-1]]),
+                pa.array(marks, pa.binary()), pa.array(found, pa.list_(pa.string())),
             ],
-            ["id", "text", "n_words", "n_hit", "marks", "items"],
+            [batch.schema.names[0], "n_words", "n_hit", "marks", "items"],
         )
 
     return search
