@@ -16,7 +16,7 @@ from .conftest import prose
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-def groups_by_brute_force(texts: dict[int, str | None], size: int) -> dict[int, tuple[int, int]]:
+def groups_by_brute_force(texts: dict[int, str | None], size: int, percent: int = 80) -> dict[int, tuple[int, int]]:
     sets = {}
     for k, text in texts.items():
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -24,14 +24,14 @@ def groups_by_brute_force(texts: dict[int, str | None], size: int) -> dict[int,
     group = {k: k for k in texts}
     for a in texts:
         for b in texts:
-            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
     return {k: (len(sets[k]), group[k]) for k in texts}
 
 
-def found_groups(frame, size):
-    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(frame, size).collect()}
+def found_groups(frame, size, percent=80):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(frame, size, percent).collect()}
 
 
 def test_groups(docs, texts):
@@ -67,6 +67,20 @@ def test_near_misses_of_a_large_group(spark):
     assert found_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4) == expected
 
 
+def test_pairs_of_low_similarity(spark):
+    """Pairs of texts that share little more than half of their shingles."""
+    pairs = {}
+    for k in range(0, 120, 2):
+        words = prose("xx", 130, k).split()
+        pairs[k], pairs[k + 1] = " ".join(words[:100]), " ".join(words[30:])
+    expected = groups_by_brute_force(pairs, 4, 50)
+    assert len({group for _, group in expected.values()}) == 60
+    assert found_groups(spark.createDataFrame(list(pairs.items()), "doc_id long, text string"), 4, 50) == expected
+    assert [near_duplicates.band_rows(percent) for percent in (95, 80, 60, 50, 5)] == [6, 6, 3, 2, 1]
+    with pytest.raises(ValueError, match="4 percent"):
+        near_duplicates.band_rows(4)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(50, 90)] + [(3, 3), (None, 4), (51, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -7,7 +7,8 @@ least ``percent`` of their union.
    and 240 minima of universal hash functions.  Documents with equal sets are
    one class from here on, so thousands of exact copies cost as much as one.
 2. Classes that share all six minima of any of 40 bands are candidates: a pair
-   at the least similarity shares one with a chance of 0.999995.
+   at the least similarity shares one with a chance of 0.999995.  Below 80
+   percent the bands have fewer minima each, so that the chance is no lower.
 3. Candidates are compared on their whole signatures, and those that pass on
    their full shingle sets.
 4. Links become groups by large-star and small-star steps.
@@ -88,16 +89,27 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out.T
 
 
-def _band_keys(minima: np.ndarray) -> np.ndarray:
-    """One 64-bit key per text and band."""
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(minima), 1))
-    for row in range(ROWS):
-        keys = mix(keys) + minima[:, row::ROWS]
+def band_rows(percent: int) -> int:
+    """The minima per band, ROWS at most, with which a pair of that similarity
+    is missed no more often than one of PERCENT is with ROWS."""
+    missed = (1 - (PERCENT / 100) ** ROWS) ** BANDS
+    for rows in range(ROWS, 0, -1):
+        if percent >= PERCENT or (1 - (percent / 100) ** rows) ** (BANDS * ROWS // rows) <= missed:
+            return rows
+    raise ValueError(f"{BANDS * ROWS} minima do not find pairs that overlap by only {percent} percent")
+
+
+def _band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key per text and band of so many minima."""
+    keys = np.tile(np.arange(1, BANDS * ROWS // rows + 1, dtype=np.uint64), (len(minima), 1))
+    for row in range(rows):
+        keys = mix(keys) + minima[:, row::rows]
     return mix(keys).view(np.int64)
 
 
-def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """id, n_shingles, print (equal for equal sets, null without words), bands and signature (one byte per minimum)."""
+def sketches(docs: DataFrame, shingle_words: int, rows: int = ROWS) -> DataFrame:
+    """id, n_shingles, print (equal for equal sets, null without words), bands
+    (of ``rows`` minima each) and signature (one byte per minimum)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +120,7 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 prints, bands, minima = ([None] * len(sizes) for _ in range(3))
                 if len(full):
                     found = signatures(sets, starts)
-                    keys, short = _band_keys(found), found.astype(np.uint8)
+                    keys, short = _band_keys(found, rows), found.astype(np.uint8)
                     sums = [np.add.reduceat(mix(sets + np.uint64(seed)), starts[:-1][full]) for seed in (1, 2)]
                     for k, doc in enumerate(full.tolist()):
                         prints[doc] = sums[0][k].tobytes() + sums[1][k].tobytes()
@@ -305,12 +317,13 @@ def near_duplicate_groups(
     come back as often as they are given.  Texts without words, null ones too,
     are linked with nothing and form groups of their own.
     Rows without an id are kept, with no group.  Other columns do not matter,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result.  A ``percent`` below 5 is an error.
     """
+    per_band = band_rows(percent)
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sketches(rows, shingle_words).write.parquet(f"{folder}/sketches")
+    sketches(rows, shingle_words, per_band).write.parquet(f"{folder}/sketches")
     sketched = spark.read.parquet(f"{folder}/sketches")
     classes = sketched.where("print is not null and id is not null").groupBy("print").agg(F.min("id").alias("first"))
     finder = _Finder(rows, sketched, folder, shingle_words, percent)
