@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tradepost.llm import languages, license_scan, quality_rules, toxicity
@@ -26,6 +29,16 @@ def test_languages_of_unseen_texts(docs, texts, none):
     assert languages.identify_languages(none, filters).count() == 0
 
 
+def test_more_languages_than_a_mask_has_bits():
+    """Each invented language has its own three letters."""
+    letters = ["".join(three) for three in combinations("abcdefghi", 3)]
+    spoken = {name: ["".join(random.Random(f"{name}{k}").choices(name + " ", k=900)) for k in range(2)] for name in letters}
+    filters = languages.LanguageFilters({name: pa.array(texts[:1]) for name, texts in spoken.items()})
+    assert len(filters.names) == 84
+    shares = filters.shares(pa.array([spoken[name][1] for name in filters.names]))
+    assert shares.argmax(axis=1).tolist() == list(range(84))
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Texts with the made-up insult words "zorgful" and "quibnak" are the toxic ones."""
     rows = []

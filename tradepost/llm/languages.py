@@ -1,7 +1,7 @@
 """Language of whole texts by bit-sliced Bloom filters of n-grams.
 
-One table serves all languages: each slot holds a bit mask with a bit per
-language, and an n-gram's languages are the masks of its three slots joined by
+One table serves all languages: each slot holds bit masks with a bit per
+language, one mask for every 64 of them, and an n-gram's languages are the masks of its three slots joined by
 AND.  A text's score for a language is the share of its n-grams that the
 language knows, less what false positives of the filter would give by chance.
 """
@@ -61,43 +61,45 @@ def too_short(texts: pa.Array) -> np.ndarray:
 
 
 class LanguageFilters:
-    """The filters of up to 64 languages."""
+    """The filters of any number of languages."""
 
     def __init__(self, samples: dict[str, pa.Array], per_language: int = GRAMS_PER_LANGUAGE):
-        if len(samples) > 64:
-            raise ValueError("a mask holds 64 languages")
         self.names = sorted(samples)
-        self.masks = np.zeros(SLOTS, np.min_scalar_type((1 << max(1, len(samples))) - 1))
+        kind = np.min_scalar_type((1 << min(64, max(1, len(samples)))) - 1)
+        self.masks = [np.zeros(SLOTS, kind) for _ in range(0, len(samples), 64)]
         self.chance = np.zeros(len(self.names))
         frequent = []
         for name in self.names:
             codes, counts = np.unique(grams(samples[name])[0], return_counts=True)
             order = np.sort(np.lexsort((codes, -counts))[:per_language])
             frequent.append((codes[order], counts[order] / max(1, counts.sum())))
-        for bit in range(len(self.names)):
-            often, rate = frequent[bit]
+        for k in range(len(self.names)):
+            often, rate = frequent[k]
             # Stray passages in other languages do not make an n-gram the language's own.
             for codes, rates in frequent:
                 at = np.minimum(np.searchsorted(codes, often), max(0, len(codes) - 1))
                 own = (codes[at] != often) | (rate >= LEAST_RATE * rates[at]) if len(codes) else np.ones(len(often), bool)
                 often, rate = often[own], rate[own]
-            one = self.masks.dtype.type(1 << bit)
+            masks, one = self.masks[k // 64], kind.type(1 << k % 64)
             for slots in _slots(often):
-                self.masks[slots] |= one
-            self.chance[bit] = np.mean((self.masks & one) != 0) ** HASHES
+                masks[slots] |= one
+            self.chance[k] = np.mean((masks & one) != 0) ** HASHES
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """A row per text: the corrected share of its n-grams that each language knows."""
         codes, starts = grams(texts)
-        known = np.full(len(codes), np.iinfo(self.masks.dtype).max, self.masks.dtype)
-        for slots in _slots(codes):
-            known &= self.masks[slots]
+        slots = list(_slots(codes))
         sizes = np.maximum(np.diff(starts), 1)
         out = np.empty((len(texts), len(self.names)))
-        for bit in range(len(self.names)):
-            total = np.append(0, np.cumsum((known >> self.masks.dtype.type(bit)) & self.masks.dtype.type(1), dtype=np.int64))
+        for k in range(len(self.names)):
+            if k % 64 == 0:
+                masks = self.masks[k // 64]
+                known = masks[slots[0]]
+                for more in slots[1:]:
+                    known &= masks[more]
+            total = np.append(0, np.cumsum((known >> known.dtype.type(k % 64)) & known.dtype.type(1), dtype=np.int64))
             share = (total[starts[1:]] - total[starts[:-1]]) / sizes
-            out[:, bit] = np.clip((share - self.chance[bit]) / (1 - self.chance[bit]), 0, 1)
+            out[:, k] = np.clip((share - self.chance[k]) / (1 - self.chance[k]), 0, 1)
         return out
 
 
