@@ -168,6 +168,10 @@ class TextEncoder:
             steps.get("type") == "ByteLevel" and steps.get("use_regex", True) and not steps.get("add_prefix_space")
             and not spec.get("normalizer") and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         )
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered pieces."""
         self.known = pa.array([], pa.large_binary())
         self.known_starts = np.zeros(1, np.int64)
         self.known_ids = np.zeros(0, np.uint32)
@@ -186,7 +190,7 @@ class TextEncoder:
         new = pieces.filter(pc.is_null(at))
         lengths, ids = self._encode(new.cast(pa.large_string()).to_pylist())
         if len(self.known) > REMEMBERED:
-            self.known, self.known_starts, self.known_ids = pieces.slice(0, 0), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+            self.forget()
             return self.encode(texts)
         self.known = pa.concat_arrays([self.known, new])
         self.known_starts = np.append(self.known_starts, self.known_starts[-1] + np.cumsum(lengths))

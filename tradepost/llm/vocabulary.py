@@ -18,6 +18,18 @@ def default_vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_vocabulary(folder: str | None = None) -> str:
+    """The path of the sentencepiece model of 32,000 ids in ``folder``, or else
+    in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def vocabulary_bytes(path: str) -> bytes:
+    """A binary tokenizer file, read once where the job is planned."""
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def vocabulary_text(path: str) -> str:
     """A tokenizer file's JSON text, read once where the job is planned."""
     with open(path, encoding="utf-8") as file:
