@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tradepost.llm.shared_files import fresh_folder, written
 from tradepost.llm.text_bytes import LOWER, WORD, flat, mix, ragged_index, run_hashes, runs, word_hashes, words
+from tradepost.llm.worker_memory import freeing
 
 WINDOW = 10
 BLOCK_WORDS = 3
@@ -152,7 +153,7 @@ def benchmark_overlap(
     else:
         rows = rows.select("id", "text", *unmarked)
     schema = StructType([*rows.select("id").schema, *StructType.fromDDL(_FOUND)])
-    rows = rows.mapInArrow(_search(spark.sparkContext.broadcast(last.toArrow()), window, last=True), schema)
+    rows = rows.mapInArrow(freeing(_search(spark.sparkContext.broadcast(last.toArrow()), window, last=True)), schema)
     return rows.select(
         F.col("id").alias(id_column), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items")
     )

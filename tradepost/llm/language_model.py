@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from tradepost.llm.learning import fold
 from tradepost.llm.shared_files import fresh_folder, new_file, written
 from tradepost.llm.text_bytes import LOWER, RUN_BYTES, VISIBLE, flat, mix, runs, sums_by_text, word_hashes, words
+from tradepost.llm.worker_memory import freeing
 
 #: Bytes of text counted at once, and tokens for each part of the counts.
 BATCH_BYTES = 12 << 20
@@ -242,7 +243,7 @@ def _layout(texts: DataFrame) -> Layout:
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["word", "n"])
                 yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([len(tokens)])], ["word", "n"])
 
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(freeing(count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = written(counts, fresh_folder(texts.sparkSession, "frequent-words"))
     tokens = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
     frequent = counts.where((F.col("n") * FREQUENT >= tokens) & F.col("word").isNotNull()).select("word").toArrow()
@@ -321,7 +322,7 @@ def _summed(parts: DataFrame, shared, figures: Callable[[Part], np.ndarray], man
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in total)], ["key", *names])
 
     rows = parts.select("part", "words", "sizes", "places", "counts")
-    rows = rows.mapInArrow(measure, ", ".join(["key long", *(f"{n} double" for n in names)]))
+    rows = rows.mapInArrow(freeing(measure), ", ".join(["key long", *(f"{n} double" for n in names)]))
     found = rows.groupBy("key").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
     out = np.zeros((many, size))
     out[:, found["key"].to_numpy()] = [found[n].to_numpy() for n in names]
@@ -396,7 +397,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", id_column: str = "doc_id"
     layout = _layout(rows.select("text"))
     shared = spark.sparkContext.broadcast(layout)
     kinds = "words binary, sizes binary, places binary, counts binary"
-    pairs = written(rows.mapInArrow(_count_pairs(shared, f"{folder}/tokens"), f"part long, file string, {kinds}"), f"{folder}/pairs")
+    pairs = written(rows.mapInArrow(freeing(_count_pairs(shared, f"{folder}/tokens")), f"part long, file string, {kinds}"), f"{folder}/pairs")
     parts = pairs.groupBy("part").applyInArrow(_merge_pairs, f"part long, {kinds}, files array<string>, shares array<long>, at binary")
     parts = written(parts, f"{folder}/parts")
 
@@ -407,7 +408,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", id_column: str = "doc_id"
             facts.state = facts.after[-1]
         facts.add(_summed(parts, shared, lambda part, now=facts: part.sampled(now), SAMPLES, size), layout, turn)
 
-    answers = parts.mapInArrow(_answer(shared, facts), "file string, part long, chances binary, seen binary")
+    answers = parts.mapInArrow(freeing(_answer(shared, facts)), "file string, part long, chances binary, seen binary")
     names = ["id", "n_tokens", "n_known", "base_score", "score"]
     schema = StructType([*rows.select("id").schema, *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
     scored = answers.groupBy("file").applyInArrow(_score(f"{folder}/tokens", facts.tokens, facts.vocabulary, names), schema)

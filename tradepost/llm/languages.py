@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradepost.llm.learning import fold, labelled_sample
 from tradepost.llm.text_bytes import LOWER, WORD, flat, mix, runs
+from tradepost.llm.worker_memory import freeing
 
 #: Bytes in an n-gram, slots per n-gram, and slots in the table.
 GRAM, HASHES, SLOTS = 5, 3, 1 << 20
@@ -140,7 +141,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_column: str
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = rows.select("id").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(identify, schema).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(freeing(identify), schema).withColumnRenamed("id", id_column)
 
 
 def language_labels(docs: DataFrame) -> DataFrame:

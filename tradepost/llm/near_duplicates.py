@@ -37,6 +37,7 @@ from tradepost.functions.ranking import top_per_group
 from tradepost.llm.connected import components
 from tradepost.llm.shared_files import fresh_folder, written
 from tradepost.llm.text_bytes import LOWER, VISIBLE, flat, mix, ragged_index, run_hashes, runs, word_hashes, words
+from tradepost.llm.worker_memory import freeing
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -133,7 +134,7 @@ def sketches(docs: DataFrame, shingle_words: int, rows: int = ROWS) -> DataFrame
                     ["id", "n_shingles", "print", "bands", "signature"],
                 )
 
-    return docs.mapInArrow(sketch, "id long, n_shingles long, print binary, bands array<long>, signature binary")
+    return docs.mapInArrow(freeing(sketch), "id long, n_shingles long, print binary, bands array<long>, signature binary")
 
 
 def _with_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -146,7 +147,7 @@ def _with_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                 raw = [sets[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(raw, pa.binary())], ["id", "shingles"])
 
-    return docs.mapInArrow(make, "id long, shingles binary")
+    return docs.mapInArrow(freeing(make), "id long, shingles binary")
 
 
 def _shingle_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -159,7 +160,7 @@ def _shingle_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
                 ids = batch.column(0).slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), np.diff(starts))))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sets.view(np.int64))], ["id", "shingle"])
 
-    return docs.mapInArrow(make, "id long, shingle long")
+    return docs.mapInArrow(freeing(make), "id long, shingle long")
 
 
 def _signatures_agree(percent: int):
@@ -234,7 +235,7 @@ class _Finder:
         likely = self.written(
             pairs.join(short.withColumnsRenamed({"id": "a", "signature": "s"}), "a")
             .join(short.withColumnsRenamed({"id": "b", "signature": "t"}), "b").select("a", "b", "s", "t")
-            .mapInArrow(_signatures_agree(self.percent), "a long, b long")
+            .mapInArrow(freeing(_signatures_agree(self.percent)), "a long, b long")
         )
         # Written first: its size is then known, and few ids spare the texts a shuffle.
         named = self.written(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
@@ -242,7 +243,7 @@ class _Finder:
         return self.written(
             likely.join(sets.withColumnsRenamed({"id": "a", "shingles": "s"}), "a")
             .join(sets.withColumnsRenamed({"id": "b", "shingles": "t"}), "b").select("a", "b", "s", "t")
-            .mapInArrow(_sets_overlap(self.percent), "a long, b long").distinct()
+            .mapInArrow(freeing(_sets_overlap(self.percent)), "a long, b long").distinct()
         )
 
     def links(self, members: DataFrame) -> DataFrame:

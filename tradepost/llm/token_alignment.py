@@ -24,6 +24,7 @@ from tradepost.llm.shared_files import fresh_folder, written
 from tradepost.llm.text_bytes import flat, ragged_index, runs, sums_by_text
 from tradepost.llm.token_files import TextEncoder
 from tradepost.llm.vocabulary import byte_symbols, default_vocabulary, piece_vocabulary, vocabulary_bytes, vocabulary_text
+from tradepost.llm.worker_memory import freeing
 
 #: Bytes of text aligned at once, which share what is known of their windows.
 BATCH_BYTES = 4 << 20
@@ -221,7 +222,7 @@ def align_tokens(
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = StructType([*rows.select("id").schema, *StructType.fromDDL(_FOUND)])
-    return rows.mapInArrow(align, schema).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(freeing(align), schema).withColumnRenamed("id", id_column)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tradepost.llm.pieces import cut_pieces
 from tradepost.llm.shared_files import fresh_folder, new_file, one_task_each
 from tradepost.llm.text_bytes import ragged_index, runs
 from tradepost.llm.vocabulary import default_vocabulary, vocabulary_text
+from tradepost.llm.worker_memory import freeing
 
 MAGIC = b"tokpack1"
 TRAILER = struct.Struct("<IIQQ8s")
@@ -249,7 +250,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    files = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, "file string, part long, n_docs long, n_ids long")
+    files = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(freeing(write), "file string, part long, n_docs long, n_ids long")
     files.write.parquet(f"{folder}/written")
     # One row per file: few enough for one task to add up.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -287,7 +288,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
                         at += int(cuts[-1])
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return one_task_each(spark.read.parquet(f"{folder}/files"), "part").mapInArrow(read, schema)
+    return one_task_each(spark.read.parquet(f"{folder}/files"), "part").mapInArrow(freeing(read), schema)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
