@@ -141,6 +141,64 @@ def export_product_documents(spark: SparkSession, source, target: str | None = N
     return spark.read.schema(docs.schema).json(out)
 
 
+def seller_order_documents(spark: SparkSession, source, order_id: int | None = None, seller_id: int | None = None) -> DataFrame:
+    """One row per order and seller: the order, its buyer and delivery address,
+    the seller's own lines by product name, and how many are still to send."""
+    shop = open_shop(spark, source)
+    lines, orders = shop.order_items, shop.shop_orders
+    if order_id is not None:
+        lines, orders = lines.where(F.col("order_id") == order_id), orders.where(F.col("order_id") == order_id)
+    if seller_id is not None:
+        lines = lines.where(F.col("seller_id") == seller_id)
+    sellers = shop.accounts.select(F.col("user_id").alias("seller_id"))
+    buyers = shop.accounts.select(F.col("user_id").alias("buyer_id"), full_name("first_name", "last_name").alias("buyer_name"), "address")
+    item = F.struct(
+        "product_id", "product_name", "image", "quantity", "price",
+        (F.col("price") * F.col("quantity")).cast("decimal(21,2)").alias("line_total"), "status", "fulfillment_date",
+    )
+    # Fields in the order that sorts them; a leading flag puts nulls last.
+    order = F.struct(
+        F.col("product_name").isNull().alias("a"), F.col("product_name").alias("b"), F.col("product_id").alias("c"), F.col("quantity").alias("d"),
+        F.col("price").alias("e"), F.col("status").alias("f"), F.col("fulfillment_date").isNull().alias("g"), F.col("fulfillment_date").alias("h"),
+        item.alias("item"),
+    )
+    own = (
+        lines.join(shop.products.select("product_id", "product_name", "image"), "product_id")
+        .groupBy("order_id", "seller_id")
+        .agg(
+            F.count_if(F.col("status") == "Unfulfilled").alias("pending_count"),
+            F.transform(F.array_sort(F.collect_list(order)), lambda x: x["item"]).alias("items"),
+        )
+    )
+    return own.join(sellers, "seller_id", "left_semi").join(orders, "order_id").join(buyers, "buyer_id").select(
+        "order_id", "seller_id", "buyer_id", "buyer_name", "address", "order_date", "total_amount", "num_products", "pending_count", "items"
+    )
+
+
+def export_seller_orders(
+    spark: SparkSession, source, order_id: int | None = None, seller_id: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Write one JSON document per order and seller and return the documents."""
+    from tradepost.session import scratch_path
+    from tradepost.sources.snapshot import new_run_folder
+
+    docs = seller_order_documents(spark, source, order_id, seller_id)
+    out = target or new_run_folder(spark, scratch_path(spark, "seller_orders"))
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    docs.write.mode("errorifexists").options(**options).json(out)
+    return spark.read.schema(docs.schema).options(**options).json(out)
+
+
+SELLER_ORDERS_EXPORT_SQL = """
+SELECT o.order_id, i.seller_id, o.buyer_id, COALESCE(b.first_name, '') || ' ' || COALESCE(b.last_name, '') AS buyer_name, b.address,
+       o.order_date, o.total_amount, o.num_products, COUNT(*) FILTER (i.status = 'Unfulfilled') AS pending_count,
+       LIST({'product_id': i.product_id, 'product_name': p.product_name, 'image': p.image, 'quantity': i.quantity, 'price': i.price,
+             'line_total': i.price * i.quantity, 'status': i.status, 'fulfillment_date': i.fulfillment_date}
+            ORDER BY p.product_name NULLS LAST, i.product_id, i.quantity, i.price, i.status, i.fulfillment_date NULLS LAST) AS items
+FROM order_items i JOIN products p USING (product_id) JOIN shop_orders o USING (order_id) JOIN accounts b ON b.user_id = o.buyer_id
+WHERE i.seller_id IN (SELECT user_id FROM accounts) GROUP BY ALL
+"""
+
 PRODUCT_DOCUMENTS_SQL = """
 WITH n AS (SELECT user_id, COALESCE(first_name, '') || ' ' || COALESCE(last_name, '') AS name FROM accounts),
 o AS (SELECT i.product_id,
