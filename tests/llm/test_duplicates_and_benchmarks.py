@@ -99,8 +99,8 @@ def test_benchmark_passages(spark, docs, texts, table_bytes, monkeypatch):
     windows = {}
     for item, text in items:
         codes = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
-        for i in range(max(1, len(codes) - 9) if codes and item is not None else 0):
-            windows.setdefault(tuple(codes[i : i + 10]), set()).add(str(item))
+        for i in range(max(1, len(codes) - 9) if codes else 0):
+            windows.setdefault(tuple(codes[i : i + 10]), set()).update([] if item is None else [str(item)])
     assert len(found) == docs.count()
     for row in found:
         codes = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row.doc_id] or "").translate(LOWER))

@@ -109,7 +109,10 @@ def test_licenses(spark, docs, texts):
         phrases, labels = cases[row.text or ""]
         assert [tuple(p) for p in row.phrases] == phrases
         assert {d.label for d in row.licenses} == labels
-    scanned = license_scan.scan_licenses(docs).select("doc_id", "n_words").collect()
+    scanned = license_scan.scan_licenses(docs)
+    assert scanned.columns == [*docs.columns, "n_words", "phrases", "licenses"]
+    assert {r["_plain"] for r in scanned.select("_plain").collect()} == {"p"}
+    scanned = scanned.select("doc_id", "n_words").collect()
     assert len(scanned) == docs.count()
     for row in scanned:
         assert row.n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", texts[row.doc_id] or ""))

@@ -128,8 +128,8 @@ def benchmark_overlap(
     """``id_column``, n_words, n_hit and items (ids, as sorted strings, of items
     with occurring windows) of every row's whole text.
 
-    Null and empty texts have no words and no hits; items without words or
-    without an id are not sought.  Repeated documents are searched one by one,
+    Null and empty texts have no words and no hits; items without words are
+    not sought, and one without an id hits words but is not listed.  Repeated documents are searched one by one,
     repeated items count once, and an empty benchmark hits nothing.  Other
     columns do not matter.  A large benchmark is sought in parts of bounded size,
     one pass over the texts each; the driver and each task hold one part at a time.
@@ -137,7 +137,7 @@ def benchmark_overlap(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     unmarked = F.lit(None).cast("array<binary>").alias("marks"), F.lit(None).cast("array<string>").alias("items")
-    *others, last = _benchmark_parts(benchmark.where(F.col(item_column).isNotNull()), item_column, text_column)
+    *others, last = _benchmark_parts(benchmark, item_column, text_column)
     if others:
         folder = fresh_folder(spark, "benchmark-overlap")
         # Written once, so that a row has the same number in every pass.
@@ -186,7 +186,8 @@ def _search(shared, window: int, last: bool):
                 hit[starts[i] : starts[i + 1]] |= np.unpackbits(np.frombuffer(before, np.uint8), count=size).astype(bool)
         found = [items or [] for items in batch.column(3).to_pylist()]
         for doc, item in np.unique(np.concatenate(pairs), axis=0).tolist():
-            found[doc].append(names[item])
+            if names[item] is not None:
+                found[doc].append(names[item])
         total = np.append(0, np.cumsum(hit))
         marks = [None] * len(found) if last else [np.packbits(hit[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
         return pa.RecordBatch.from_arrays(

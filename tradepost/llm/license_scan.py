@@ -118,17 +118,21 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``docs`` that bear the names above are replaced."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), MARKS, " ")), F.lit(" "))
-    rules = F.filter(_rules(), lambda r: F.col("_plain").contains(r["word"]))
-    found = F.flatten(F.transform(rules, lambda r: _places(F.col("_plain"), r)))
+    # Kept in columns, so that each is made once; their names are new to ``docs``.
+    width = max([0, *map(len, docs.columns)])
+    lower_name, plain_name = "l" * (width + 1), "p" * (width + 1)
+    lower, normal = F.col(lower_name), F.col(plain_name)
+    rules = F.filter(_rules(), lambda r: normal.contains(r["word"]))
+    found = F.flatten(F.transform(rules, lambda r: _places(normal, r)))
     no_phrases, no_licenses = F.array().cast("array<struct<word:int,label:string>>"), F.array().cast("array<struct<first:int,last:int,label:string,priority:int>>")
-    pairs = F.col("_lower").rlike("|".join(MARKS.join(pair) for pair in STEM_PAIRS))
-    likely = reduce(or_, [*[F.col("_lower").contains(stem) for stem in STEMS], pairs])
-    plain_text = docs.withColumn("_lower", F.lower(text)).withColumn("_plain", F.when(likely, plain)).drop("_lower")
+    pairs = lower.rlike("|".join(MARKS.join(pair) for pair in STEM_PAIRS))
+    likely = reduce(or_, [*[lower.contains(stem) for stem in STEMS], pairs])
+    plain_text = docs.withColumn(lower_name, F.lower(text)).withColumn(plain_name, F.when(likely, plain)).drop(lower_name)
     return plain_text.withColumns({
         "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
-        "phrases": F.when(F.col("_plain").contains(" license "), _phrase_places(F.col("_plain"))).otherwise(no_phrases),
-        "licenses": F.when(F.col("_plain").isNotNull(), _outermost(found)).otherwise(no_licenses),
-    }).drop("_plain")
+        "phrases": F.when(normal.contains(" license "), _phrase_places(normal)).otherwise(no_phrases),
+        "licenses": F.when(normal.isNotNull(), _outermost(found)).otherwise(no_licenses),
+    }).drop(plain_name)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
