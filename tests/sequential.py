@@ -67,6 +67,9 @@ def add_to_cart(folder):
         if o["quantity"] <= 0:
             out[c["seq"]] = (False, "out_of_stock", None)
             continue
+        if c["user_id"] is None:
+            out[c["seq"]] = (False, "no_user", None)
+            continue
         if c["user_id"] not in carts:
             carts[c["user_id"]] = next_cart
             next_cart += 1
@@ -632,6 +635,8 @@ def cart_commands(folder):
                 r = "no_offer"
             elif o["quantity"] <= 0:
                 r = "out_of_stock"
+            elif u is None:
+                r = "no_user"
             else:
                 r = None
                 if cart is None:

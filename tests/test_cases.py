@@ -6,14 +6,17 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import write_tables
 from tradepost.functions.ranking import rank_rows
 from tradepost.operators import analytics, catalog, reviews
-from tradepost.plans import accounts, products
+from tradepost.plans import accounts, carts, products
 from tradepost.plans import reviews as review_jobs
+from tradepost.sources import snapshot
+from tradepost.sources.tables import open_shop
 
 T0 = dt.datetime(2024, 12, 1)
 
@@ -153,3 +156,27 @@ def test_running_totals_with_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("before", F.coalesce(F.sum("v").over(w), F.lit(0)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_nobody_fills_no_cart(spark, tmp_path):
+    add = {"ts": T0, "action": "add_to_cart", "product_id": 1, "seller_id": 2, "quantity": 1}
+    folder = write_tables(str(tmp_path), {
+        "inventory": [{"inventory_id": 1, "seller_id": 2, "product_id": 1, "quantity": 3, "unit_price": Decimal("2.00")}],
+        "user_actions": [{**add, "seq": 1, "user_id": None}, {**add, "seq": 2, "user_id": 7}],
+    })
+    for plan in (carts.plan_add_to_cart, carts.plan_cart_commands):
+        results, tables = plan(open_shop(spark, folder))
+        assert {(r.seq, r.reason) for r in results.collect()} == {(1, "no_user"), (2, None)}
+        assert [r.user_id for r in tables["carts"].collect()] == [7]
+        assert [(r.cart_id is None, r.quantity) for r in tables["cart_items"].collect()] == [(False, 1)]
+
+
+def test_text_that_a_type_cannot_hold_fails_the_load(spark, tmp_path):
+    def load(price):
+        folder = str(tmp_path / price)
+        spark.createDataFrame([(1, price)], "inventory_id long, unit_price string").write.parquet(f"{folder}/inventory.parquet")
+        return snapshot.read_raw(spark, folder, "inventory", "2025-01-01 00:00:00").first().unit_price
+
+    assert load("1.230") == Decimal("1.23")
+    with pytest.raises(Exception, match="unit_price cannot hold 1.239"):
+        load("1.239")

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, DecimalType, NumericType, StringType
 
 from tradepost.sources.tables import SCHEMAS, SHOP_TABLES, table_path
 
@@ -67,13 +67,16 @@ def publish(spark: SparkSession, staging: str, final: str) -> None:
 
 
 def _unchanged(raw: DataFrame, name: str, kind: DataType) -> Column:
-    """The column as ``kind``.  A cast that would round or cut a number fails."""
+    """The column as ``kind``.  A cast that would round or cut a number fails,
+    be it given as a number or as text."""
     value = F.col(name).cast(kind)
     given = raw.schema[name].dataType
-    if given == kind or not isinstance(given, NumericType) or not isinstance(kind, NumericType):
+    if given == kind or not isinstance(given, (NumericType, StringType)) or not isinstance(kind, NumericType):
         return value
     lost = F.raise_error(F.concat(F.lit(f"{name} cannot hold "), F.col(name).cast("string"))).cast(kind)
-    same = value.cast(given) == F.col(name)
+    if isinstance(given, StringType):
+        given = DecimalType(38, 18)
+    same = value.cast(given) == F.col(name).cast(given)
     return F.when(F.col(name).isNull() | same, value).otherwise(lost)
 
 
