@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import write_tables
 from tradepost.operators import baskets, reconciliation
 from tradepost.session import scratch_path
-from tradepost.sources import exports, history
+from tradepost.sources import exports, history, search_index
 from tradepost.sources.snapshot import new_run_folder
 from tradepost.sources.tables import open_shop
 
@@ -70,3 +70,16 @@ def test_seller_documents_are_valid_json_with_every_field(spark, small):
     assert all(t["total_amount"].split(".")[1].__len__() == 2 for t in texts)
     order = texts[0]["order_id"]
     assert [r.order_id for r in exports.seller_order_documents(spark, small, order_id=order, seller_id=1).collect()] == [order]
+
+
+def test_one_word_is_read_alone(spark, tmp_path):
+    folder = write_tables(str(tmp_path), {"products": [
+        {"product_id": 1, "category_id": 1, "owner_id": 1, "product_name": "Lamp, LAMP", "description": "\u00c9t\u00e9\nlamp n\u00b02 \U0001f600"},
+        {"product_id": 2, "category_id": 1, "owner_id": 1, "product_name": None, "description": "a lamp"},
+    ]})
+    path = new_run_folder(spark, scratch_path(spark, "index-test"))
+    whole = {tuple(r) for r in search_index.product_search_index(spark, folder, path).collect()}
+    assert whole == {("lamp", 1, 2, 1, 2), ("\u00e9t\u00e9", 1, 0, 1, 1), ("n", 1, 0, 1, 1), ("2", 1, 0, 1, 1), ("a", 2, 0, 1, 1), ("lamp", 2, 0, 1, 2)}
+    one = search_index.read_search_index(spark, path, "Lamp")
+    assert {r.product_id for r in one.collect()} == {1, 2} and len(one.inputFiles()) >= 1
+    assert one.select(F.input_file_name()).distinct().count() == 1
