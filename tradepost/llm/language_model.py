@@ -397,9 +397,9 @@ def score_texts(docs: DataFrame, learn: str = "learn", id_column: str = "doc_id"
     layout = _layout(rows.select("text"))
     shared = spark.sparkContext.broadcast(layout)
     kinds = "words binary, sizes binary, places binary, counts binary"
-    pairs = written(rows.mapInArrow(freeing(_count_pairs(shared, f"{folder}/tokens")), f"part long, file string, {kinds}"), f"{folder}/pairs")
+    pairs = written(rows.mapInArrow(freeing(_count_pairs(shared, f"{folder}/tokens")), f"part long, file string, {kinds}"), f"{folder}/pairs", compression="zstd")
     parts = pairs.groupBy("part").applyInArrow(_merge_pairs, f"part long, {kinds}, files array<string>, shares array<long>, at binary")
-    parts = written(parts, f"{folder}/parts")
+    parts = written(parts, f"{folder}/parts", compression="zstd")
 
     size = RESTAURANTS + len(layout.frequent) + 3
     facts = Facts(_summed(parts, shared, Part.counted, 2, size), layout)

@@ -37,7 +37,8 @@ def one_task_each(files: DataFrame, key: str) -> DataFrame:
     return files.repartitionByRange(max(1, files.count()), key)
 
 
-def written(table: DataFrame, path: str) -> DataFrame:
-    """``table`` written to ``path`` and read again: made once, its size known, safe from lost executors."""
-    table.write.parquet(path)
+def written(table: DataFrame, path: str, **options: str) -> DataFrame:
+    """``table`` written to ``path`` (with the writer's ``options``) and read
+    again: made once, its size known, safe from lost executors."""
+    table.write.options(**options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
