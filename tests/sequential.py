@@ -10,6 +10,7 @@ import re
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 
 def load(folder: str, name: str) -> list[dict]:
@@ -795,3 +796,125 @@ def review_commands(folder, with_fulfilment: bool = False):
                 state[(u, rid)] = None if state.get((u, rid)) == v else v
         out[c["seq"]] = (r is None, r)
     return out
+
+
+def shopping(folder, *actions):
+    """Cart commands, checkouts and wallet commands one at a time.  Returns
+    (accepted, reason, line_quantity, total, order_count) by seq and the rows
+    of the six changed tables."""
+    def exact(name):
+        return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
+    state = {t: exact(t) for t in ("carts", "cart_items", "shop_orders", "order_items", "inventory", "accounts")}
+    carts = user_cart(folder)
+    stored = offers(folder)
+    offer = {k: next(i for i in state["inventory"] if i["inventory_id"] == o["inventory_id"]) for k, o in stored.items()}
+    account = {a["user_id"]: a for a in state["accounts"]}
+    balance = {u: a["current_balance"] or Decimal(0) for u, a in account.items()}
+    next_cart = max((c["cart_id"] for c in state["carts"]), default=0) + 1
+    next_order = max((o["order_id"] for o in state["shop_orders"]), default=0) + 1
+    moved = set()
+    out = {}
+
+    def pay(user, amount):
+        balance[user] = balance.get(user, Decimal(0)) + amount
+        moved.add(user)
+
+    for c in sorted({r["seq"]: r for r in exact("user_actions") if r["action"] in actions}.values(), key=lambda r: r["seq"]):
+        action, user, n = c["action"], c["user_id"], c["quantity"]
+        cart = carts.get(user)
+        o = offer.get((c["seller_id"], c["product_id"]))
+        line = [r for r in state["cart_items"] if cart is not None
+                and (r["cart_id"], r["product_id"], r["seller_id"]) == (cart, c["product_id"], c["seller_id"])]
+        refused, quantity, total, orders = None, None, None, None
+        if action == "add_to_cart":
+            if n is None or n < 1:
+                refused = "bad_quantity"
+            elif o is None:
+                refused = "no_offer"
+            elif o["quantity"] <= 0:
+                refused = "out_of_stock"
+            elif user is None:
+                refused = "no_user"
+            else:
+                if cart is None:
+                    cart = carts[user] = next_cart
+                    next_cart += 1
+                    state["carts"].append({"cart_id": cart, "user_id": user, "created_at": c["ts"], "updated_at": c["ts"]})
+                if not line:
+                    line = [{"cart_id": cart, "product_id": c["product_id"], "seller_id": c["seller_id"], "quantity": 0,
+                             "status": "in_cart"}]
+                    state["cart_items"] += line
+                for r in line:
+                    r["quantity"] = n + (r["quantity"] if r["status"] == "in_cart" else 0)
+                    r.update(status="in_cart", price_at_addition=o["unit_price"], added_at=c["ts"])
+                quantity = max(r["quantity"] for r in line)
+        elif action == "set_cart_quantity":
+            held = [r for r in line if r["status"] == "in_cart"]
+            if not held:
+                refused = "no_line"
+            elif n is None or n < 1:
+                refused = "bad_quantity"
+            elif o is None:
+                refused = "no_offer"
+            elif n > o["quantity"]:
+                refused = "over_stock"
+            else:
+                quantity = n
+                for r in held:
+                    r["quantity"] = n
+        elif action in ("save_for_later", "move_to_cart"):
+            if not line:
+                refused = "no_line"
+            elif action == "move_to_cart" and (o is None or o["quantity"] <= 0):
+                refused = "out_of_stock"
+            for r in line if refused is None else []:
+                r["status"] = "in_cart" if action == "move_to_cart" else "saved_for_later"
+        elif action == "remove_from_cart":
+            refused = None if line else "no_line"
+            state["cart_items"] = [r for r in state["cart_items"] if not any(r is x for x in line)]
+        elif action in ("topup", "withdraw"):
+            if user not in account:
+                refused = "no_account"
+            elif c["amount"] is None or c["amount"] < Decimal("0.01"):
+                refused = "bad_amount"
+            elif action == "withdraw" and c["amount"] > balance[user]:
+                refused = "insufficient_funds"
+            else:
+                pay(user, c["amount"] if action == "topup" else -c["amount"])
+        else:
+            mine = [r for r in state["cart_items"] if cart is not None and r["cart_id"] == cart and r["status"] == "in_cart"]
+            buys = [(r, offer[r["seller_id"], r["product_id"]]) for r in mine
+                    if (r["seller_id"], r["product_id"]) in offer and (r["quantity"] or 0) >= 1]
+            due = sum((r["quantity"] * x["unit_price"] for r, x in buys), Decimal(0))
+            if cart is None:
+                refused = "no_cart"
+            elif not buys:
+                refused = "empty_cart"
+            elif any(r["quantity"] > x["quantity"] for r, x in buys):
+                refused = "insufficient_stock"
+            elif due > balance.get(user, Decimal(0)):
+                refused = "insufficient_funds"
+            else:
+                total = due
+                pay(user, -due)
+                sellers = sorted({r["seller_id"] for r, _ in buys})
+                orders = len(sellers)
+                for seller in sellers:
+                    part = [(r, x) for r, x in buys if r["seller_id"] == seller]
+                    amount = sum(r["quantity"] * x["unit_price"] for r, x in part)
+                    pay(seller, amount)
+                    state["shop_orders"].append({
+                        "order_id": next_order, "buyer_id": user, "total_amount": amount, "order_date": c["ts"],
+                        "num_products": sum(r["quantity"] for r, _ in part), "order_status": "Unfulfilled"})
+                    for r, x in part:
+                        x["quantity"] -= r["quantity"]
+                        state["order_items"].append({
+                            "order_id": next_order, "product_id": r["product_id"], "quantity": r["quantity"],
+                            "price": x["unit_price"], "seller_id": seller, "status": "Unfulfilled", "fulfillment_date": None})
+                    next_order += 1
+                state["cart_items"] = [r for r in state["cart_items"] if not any(r is x for x in mine)]
+        out[c["seq"]] = (refused is None, refused, quantity, total, orders)
+    for user in moved & set(account):
+        account[user]["current_balance"] = balance[user]
+    return out, state
