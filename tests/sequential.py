@@ -800,8 +800,8 @@ def review_commands(folder, with_fulfilment: bool = False):
 
 def shopping(folder, *actions):
     """Cart commands, checkouts and wallet commands one at a time.  Returns
-    (accepted, reason, line_quantity, total, order_count) by seq and the rows
-    of the six changed tables."""
+    (accepted, reason, line_quantity, total, order_count) by seq, the rows of
+    the six changed tables and every payment (user, seq, kind, amount)."""
     def exact(name):
         return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
@@ -813,12 +813,12 @@ def shopping(folder, *actions):
     balance = {u: a["current_balance"] or Decimal(0) for u, a in account.items()}
     next_cart = max((c["cart_id"] for c in state["carts"]), default=0) + 1
     next_order = max((o["order_id"] for o in state["shop_orders"]), default=0) + 1
-    moved = set()
+    payments = []
     out = {}
 
-    def pay(user, amount):
+    def pay(user, amount, kind):
         balance[user] = balance.get(user, Decimal(0)) + amount
-        moved.add(user)
+        payments.append((user, c["seq"], kind, amount))
 
     for c in sorted({r["seq"]: r for r in exact("user_actions") if r["action"] in actions}.values(), key=lambda r: r["seq"]):
         action, user, n = c["action"], c["user_id"], c["quantity"]
@@ -881,7 +881,7 @@ def shopping(folder, *actions):
             elif action == "withdraw" and c["amount"] > balance[user]:
                 refused = "insufficient_funds"
             else:
-                pay(user, c["amount"] if action == "topup" else -c["amount"])
+                pay(user, c["amount"] if action == "topup" else -c["amount"], action)
         else:
             mine = [r for r in state["cart_items"] if cart is not None and r["cart_id"] == cart and r["status"] == "in_cart"]
             buys = [(r, offer[r["seller_id"], r["product_id"]]) for r in mine
@@ -897,13 +897,13 @@ def shopping(folder, *actions):
                 refused = "insufficient_funds"
             else:
                 total = due
-                pay(user, -due)
+                pay(user, -due, "purchase")
                 sellers = sorted({r["seller_id"] for r, _ in buys})
                 orders = len(sellers)
                 for seller in sellers:
                     part = [(r, x) for r, x in buys if r["seller_id"] == seller]
                     amount = sum(r["quantity"] * x["unit_price"] for r, x in part)
-                    pay(seller, amount)
+                    pay(seller, amount, "sale")
                     state["shop_orders"].append({
                         "order_id": next_order, "buyer_id": user, "total_amount": amount, "order_date": c["ts"],
                         "num_products": sum(r["quantity"] for r, _ in part), "order_status": "Unfulfilled"})
@@ -915,6 +915,6 @@ def shopping(folder, *actions):
                     next_order += 1
                 state["cart_items"] = [r for r in state["cart_items"] if not any(r is x for x in mine)]
         out[c["seq"]] = (refused is None, refused, quantity, total, orders)
-    for user in moved & set(account):
+    for user in {p[0] for p in payments} & set(account):
         account[user]["current_balance"] = balance[user]
-    return out, state
+    return out, state, payments
