@@ -356,9 +356,9 @@ def seller_analytics_report(
     """The full analytics page for every seller and every look-back window,
     written as one folder per section (partitioned by ``days``).
 
-    Every order line is read once: it is tagged with each window it falls in
-    (at most four copies) and all windows are aggregated together, so the
-    four windows cost one scan and one shuffle per section instead of four.
+    Every section reads the order lines once for all windows: a line is tagged
+    with each window it falls in (at most four copies), so four windows cost a
+    section one scan and one shuffle instead of four.
     Trends are daily for windows up to 30 days and weekly beyond.  Returns
     (section, days, rows) for what was written.
     """
