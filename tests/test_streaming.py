@@ -97,3 +97,23 @@ def test_replay_stream_applies_each_command_once(spark, small, tmp_path):
     _, want = replay_state(base)
     want = want.select("seq", "accepted", "reason")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _batches(folder) -> list[str]:
+    return [f for f in os.listdir(folder) if f.startswith("batch_id=")]
+
+
+def test_small_order_files_share_a_batch(spark, small, tmp_path):
+    for i, chunk in enumerate(_split(os.path.join(small, "order_items.parquet"), str(tmp_path / "lines"), 3)):
+        chunk.to_parquet(tmp_path / "lines" / f"part-{i}.parquet")
+    out = str(tmp_path / "out")
+    daily_sales.run_daily_sales(spark, str(tmp_path / "lines"), open_shop(spark, small).shop_orders, str(tmp_path / "ckpt"), out)
+    assert len(_batches(out)) == 1
+
+
+def test_small_command_files_share_a_batch(spark, small, tmp_path):
+    for i, chunk in enumerate(_split(os.path.join(small, "user_actions.parquet"), str(tmp_path / "log"), 3)):
+        chunk.to_parquet(tmp_path / "log" / f"part-{i}.parquet")
+    state = str(tmp_path / "state")
+    review_votes.run_review_votes(spark, open_shop(spark, small), str(tmp_path / "log"), str(tmp_path / "ckpt"), state)
+    assert len(_batches(f"{state}/log")) == 1

@@ -21,12 +21,13 @@ from tradepost.streaming import read_table_stream
 from tradepost.sources.tables import SCHEMAS, open_shop, table_path
 
 
-def daily_sales_stream(spark: SparkSession, lines_path: str, orders: DataFrame, max_files: int = 1) -> DataFrame:
+def daily_sales_stream(spark: SparkSession, lines_path: str, orders: DataFrame, max_files: int | None = None) -> DataFrame:
     """The streaming aggregate over order lines found under ``lines_path``."""
     lines = read_table_stream(spark, lines_path, SCHEMAS["order_items"], max_files)
     days = orders.where(F.col("order_date").isNotNull()).select("order_id", F.to_date("order_date").alias("order_day"))
     return (
-        lines.join(days, "order_id", "inner")
+        # Orders grow with the shop, and a broadcast would pass all of them through the driver in every micro-batch.
+        lines.join(days.hint("merge"), "order_id", "inner")
         .groupBy("seller_id", "order_day")
         .agg(
             F.sum("quantity").cast("long").alias("sold_quantity"),
@@ -61,7 +62,7 @@ def run_daily_sales(
     orders: DataFrame,
     checkpoint: str,
     output: str,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> None:
     """Process every line file available now, then stop; a later call with
     the same checkpoint continues where this one ended."""
