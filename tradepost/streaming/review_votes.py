@@ -83,7 +83,7 @@ def _apply_batch(shop: Shop, state: str):
 
 
 def run_review_votes(
-    spark: SparkSession, shop: Shop, actions_path: str, checkpoint: str, state: str, max_files: int = 1
+    spark: SparkSession, shop: Shop, actions_path: str, checkpoint: str, state: str, max_files: int | None = None
 ) -> None:
     """Apply every vote command available now, then stop; a later call with
     the same checkpoint and state continues after the last applied batch."""
