@@ -3,9 +3,12 @@ Python in the read queries; filters reach the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tradepost.operators import analytics, carts, catalog, inventory, orders, quality, reviews
+from tradepost.operators import analytics, baskets, carts, catalog, inventory, orders, quality, reviews
+from tradepost.sources import exports
 
 READS = [
     analytics.sales_by_category, analytics.top_products, analytics.sales_trend_daily, analytics.sales_trend_weekly,
@@ -39,3 +42,15 @@ def test_look_back_filter_reaches_scan(spark, small):
     plan = _plan(analytics.sales_by_category(spark, small))
     assert "GreaterThanOrEqual(order_date" in plan
     assert "ReadSchema: struct<order_id:bigint,order_date:timestamp_ntz>" in plan
+
+
+def test_exported_lines_are_dealt_by_order_alone(spark, small):
+    plan = _plan(exports.seller_order_documents(spark, small))
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, seller_id#\d+L", plan)
+
+
+def test_tasks_follow_the_pairs_they_count(spark, small, monkeypatch):
+    monkeypatch.setattr(baskets, "COUNTED", 10)
+    held = spark.createDataFrame([(1, "2025-01-01", p) for p in range(10)], "buyer_id long, day string, product_id long")
+    # 45 pairs, ten to a task.
+    assert re.search(r"hashpartitioning\(product_id#\d+L, other_product_id#\d+L, 5\)", _plan(baskets._pairs(held)))
