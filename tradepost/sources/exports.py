@@ -3,7 +3,7 @@ per product with its offers nested."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepost.functions.columns import full_name
@@ -152,25 +152,29 @@ def seller_order_documents(spark: SparkSession, source, order_id: int | None = N
         lines = lines.where(F.col("seller_id") == seller_id)
     sellers = shop.accounts.select(F.col("user_id").alias("seller_id"))
     buyers = shop.accounts.select(F.col("user_id").alias("buyer_id"), full_name("first_name", "last_name").alias("buyer_name"), "address")
-    item = F.struct(
-        "product_id", "product_name", "image", "quantity", "price",
-        (F.col("price") * F.col("quantity")).cast("decimal(21,2)").alias("line_total"), "status", "fulfillment_date",
-    )
     # Fields in the order that sorts them; a leading flag puts nulls last.
     order = F.struct(
-        F.col("product_name").isNull().alias("a"), F.col("product_name").alias("b"), F.col("product_id").alias("c"), F.col("quantity").alias("d"),
-        F.col("price").alias("e"), F.col("status").alias("f"), F.col("fulfillment_date").isNull().alias("g"), F.col("fulfillment_date").alias("h"),
-        item.alias("item"),
+        F.col("product_name").isNull().alias("no_name"), "product_name", "product_id", "quantity", "price", "status",
+        F.col("fulfillment_date").isNull().alias("not_sent"), "fulfillment_date", "image",
     )
+
+    def item(x: Column) -> Column:
+        total = (x["price"] * x["quantity"]).cast("decimal(21,2)").alias("line_total")
+        fields = {c: x[c].alias(c) for c in ("product_id", "product_name", "image", "quantity", "price", "status", "fulfillment_date")}
+        return F.struct(*[fields[c] for c in ("product_id", "product_name", "image", "quantity", "price")], total, fields["status"], fields["fulfillment_date"])
+
     own = (
-        lines.join(shop.products.select("product_id", "product_name", "image"), "product_id")
+        lines.join(sellers, "seller_id", "left_semi")
+        .join(shop.products.select("product_id", "product_name", "image"), "product_id")
+        # Lines with their names are wide: dealt by order once, they are grouped and joined where they are.
+        .repartition("order_id")
         .groupBy("order_id", "seller_id")
         .agg(
             F.count_if(F.col("status") == "Unfulfilled").alias("pending_count"),
-            F.transform(F.array_sort(F.collect_list(order)), lambda x: x["item"]).alias("items"),
+            F.transform(F.array_sort(F.collect_list(order)), item).alias("items"),
         )
     )
-    return own.join(sellers, "seller_id", "left_semi").join(orders, "order_id").join(buyers, "buyer_id").select(
+    return own.join(orders.join(buyers, "buyer_id"), "order_id").select(
         "order_id", "seller_id", "buyer_id", "buyer_name", "address", "order_date", "total_amount", "num_products", "pending_count", "items"
     )
 
