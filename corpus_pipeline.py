@@ -19,17 +19,18 @@ from tradepost.llm.vocabulary import default_vocabulary, vocabulary_text
 LEAST_KNOWN = 0.1
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Each row as one value beside its text, for operators that return an id with their findings."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+def _rows_by_text(docs: DataFrame) -> DataFrame:
+    """What else a row holds as one value beside its text, for operators that return an id and the text with their findings."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones among them teach.
     Null texts, texts without letters and gibberish go."""
     filters = languages.learn_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    found = languages.identify_languages(_whole_rows(docs), filters, id_column="row")
-    return found.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_KNOWN)).select("row.*")
+    found = languages.identify_languages(_rows_by_text(docs), filters, id_column="row", keep_text=True)
+    known = found.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_KNOWN))
+    return known.select("row.*", "text").select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +49,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of any benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return benchmark_overlap.benchmark_overlap(_whole_rows(docs), items, id_column="row").where("n_hit = 0").select("row.*")
+    found = benchmark_overlap.benchmark_overlap(_rows_by_text(docs), items, id_column="row", keep_text=True)
+    return found.where("n_hit = 0").select("row.*", "text").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

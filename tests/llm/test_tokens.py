@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +36,25 @@ def test_repeated_symbols_merge_from_the_left():
     assert merger.counts([w.encode() for w in words]).tolist() == [len(tokenizer.encode(w).ids) for w in words]
 
 
+def test_encoder_holds_few_encodings_and_keeps_frequent_pieces(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 500)
+    encoder = token_files.TextEncoder(vocabulary_text(default_vocabulary()))
+    one_by_one, sizes = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sizes.append(sum(map(len, texts))) or one_by_one(texts))
+    for k in range(6):
+        # Made-up words: 30 that every text has, and many of its own.
+        texts = [" ".join(f"word{i % 30} own{k}x{j}x{i}" for i in range(8000)) for j in range(2)] if k == 3 else [
+            " ".join(f"word{i % 30} own{k}x{i}" for i in range(300)), None, ""
+        ]
+        lengths, ids = encoder.encode(pa.array(texts, pa.string()))
+        expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+        assert b" word7" in encoder.known.to_pylist()
+    assert max(sizes) <= token_files.ENCODED_BYTES < sum(sizes)
+    encoder.forget_rare()
+    assert len(encoder.known) < 500
+
+
 @pytest.mark.parametrize("bits", [1, 3, 8, 11, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype=np.uint64).astype(np.uint32)

@@ -124,9 +124,10 @@ def benchmark_overlap(
     id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
+    keep_text: bool = False,
 ) -> DataFrame:
     """``id_column``, n_words, n_hit and items (ids, as sorted strings, of items
-    with occurring windows) of every row's whole text.
+    with occurring windows) of every row's whole text; with ``keep_text`` the text too.
 
     Null and empty texts have no words and no hits; items without words are
     not sought, and one without an id hits words but is not listed.  Repeated documents are searched one by one,
@@ -152,14 +153,15 @@ def benchmark_overlap(
         rows = rows.join(hits, "row", "left").select("id", "text", "marks", "items")
     else:
         rows = rows.select("id", "text", *unmarked)
-    schema = StructType([*rows.select("id").schema, *StructType.fromDDL(_FOUND)])
-    rows = rows.mapInArrow(freeing(_search(spark.sparkContext.broadcast(last.toArrow()), window, last=True)), schema)
+    schema = StructType([*rows.select("id").schema, *StructType.fromDDL(_FOUND + ", text string" * keep_text)])
+    rows = rows.mapInArrow(freeing(_search(spark.sparkContext.broadcast(last.toArrow()), window, last=True, keep_text=keep_text)), schema)
     return rows.select(
-        F.col("id").alias(id_column), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items")
+        F.col("id").alias(id_column), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"),
+        *([F.col("text").alias(text_column)] if keep_text else []),
     )
 
 
-def _search(shared, window: int, last: bool):
+def _search(shared, window: int, last: bool, keep_text: bool = False):
     """One pass: marks the words that this part's test strings hit, beside those that other passes marked."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +170,8 @@ def _search(shared, window: int, last: bool):
         tables = window_tables(part["text"], window)
         for batch in batches:
             for a, b in runs(batch.column(1)):
-                yield mark(batch.slice(a, b - a), names, tables)
+                found = mark(batch.slice(a, b - a), names, tables)
+                yield found.append_column("text", batch.column(1).slice(a, b - a)) if keep_text else found
 
     def mark(batch: pa.RecordBatch, names: np.ndarray, tables: list[WindowTables]) -> pa.RecordBatch:
         codes, starts = word_codes(batch.column(1))

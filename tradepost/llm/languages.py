@@ -112,9 +112,11 @@ def learn_languages(docs: DataFrame, labels: DataFrame, texts_per_language: int
     return LanguageFilters({n: rows.filter(pc.equal(rows["label"], n))["text"].combine_chunks() for n in names})
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, filters: LanguageFilters, id_column: str = "doc_id", text_column: str = "text", keep_text: bool = False
+) -> DataFrame:
     """``id_column`` (of any type, a struct of several columns too), lang_pred
-    and score (0 to 1) of every row's whole text.
+    and score (0 to 1) of every row's whole text; with ``keep_text`` the text too.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when nothing was learned.  Equal shares give the first language by
@@ -137,11 +139,14 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_column: str
                     best = np.where(letters, shares.argmax(axis=1), best)
                     score = np.where(letters, shares.max(axis=1), 0.0)
                     score[letters & too_short(part.column(1))] = 1 / len(known.names)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
+                columns = [part.column(0), pa.array(names[best], pa.string()), pa.array(score), part.column(1)]
+                yield pa.RecordBatch.from_arrays(columns[: len(schema)], schema.names)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = rows.select("id").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(freeing(identify), schema).withColumnRenamed("id", id_column)
+    if keep_text:
+        schema = schema.add("text", "string")
+    return rows.mapInArrow(freeing(identify), schema).withColumnsRenamed({"id": id_column, "text": text_column})
 
 
 def language_labels(docs: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _grown_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         for i, base in enumerate((_STEP, pow(_STEP, -1, 1 << 64))):
-            steps = np.full(max(n, RUN_BYTES * 2), base, np.uint64)
+            steps = np.full(max(n, RUN_BYTES + 1), base, np.uint64)
             steps[0] = 1
             _powers[i] = np.multiply.accumulate(steps)
     return _powers[0], _powers[1]

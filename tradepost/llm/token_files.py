@@ -38,9 +38,11 @@ BLOCK_IDS = 1 << 16
 #: Stands for a null document id in the files.
 NO_ID = -(1 << 63)
 #: Bytes of text encoded at once, ids read at once, and pieces whose ids a Python worker remembers.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 READ_IDS = 4 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Bytes of text whose encodings, many times larger than the text, are held at once.
+ENCODED_BYTES = 1 << 17
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -176,27 +178,50 @@ class TextEncoder:
         self.known = pa.array([], pa.large_binary())
         self.known_starts = np.zeros(1, np.int64)
         self.known_ids = np.zeros(0, np.uint32)
+        self.met_again = np.zeros(0, bool)
+
+    def forget_rare(self) -> None:
+        """Drop the remembered pieces that no later texts had; all, if most are frequent."""
+        kept = np.flatnonzero(self.met_again)
+        if 2 * len(kept) > REMEMBERED:
+            kept = kept[:0]
+        begins, lengths = self.known_starts[kept], np.diff(self.known_starts)[kept]
+        self.known = self.known.take(pa.array(kept))
+        self.known_ids = self.known_ids[ragged_index(begins, lengths)]
+        self.known_starts = np.append(0, np.cumsum(lengths))
+        self.met_again = np.zeros(len(kept), bool)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return lengths, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
 
+    def _encode_in_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
+        for first, last in runs(texts, ENCODED_BYTES, len(texts)):
+            parts.append(self._encode([t or "" for t in texts.slice(first, last - first).to_pylist()]))
+        lengths, ids = zip(*parts, strict=True)
+        return np.concatenate(lengths), np.concatenate(ids)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token count of each text, and all ids in a row."""
         if not self.by_piece:
-            return self._encode([t or "" for t in texts.to_pylist()])
+            return self._encode_in_parts(texts)
+        if len(self.known) > REMEMBERED:
+            self.forget_rare()
         pieces, used, starts = cut_pieces(texts)
         at = pc.index_in(pieces, value_set=self.known)
-        new = pieces.filter(pc.is_null(at))
-        lengths, ids = self._encode(new.cast(pa.large_string()).to_pylist())
-        if len(self.known) > REMEMBERED:
-            self.forget()
-            return self.encode(texts)
+        missing = pc.is_null(at)
+        new = pieces.filter(missing)
+        lengths, ids = self._encode_in_parts(new.cast(pa.large_string()))
+        at, missing = pc.fill_null(at, 0).to_numpy().copy(), missing.to_numpy(zero_copy_only=False)
+        self.met_again[at[~missing]] = True
+        self.met_again = np.append(self.met_again, np.zeros(len(new), bool))
+        at[missing] = len(self.known) + np.arange(len(new))
         self.known = pa.concat_arrays([self.known, new])
         self.known_starts = np.append(self.known_starts, self.known_starts[-1] + np.cumsum(lengths))
         self.known_ids = np.append(self.known_ids, ids)
-        at = pc.index_in(pieces, value_set=self.known).to_numpy(zero_copy_only=False)[used]
+        at = at[used]
         begins = self.known_starts[at]
         lengths = self.known_starts[at + 1] - begins
         total = np.append(0, np.cumsum(lengths))
